@@ -1,0 +1,108 @@
+"""A table kept as hash or range buckets, merged batch by batch.
+
+Each commit rewrites only the buckets a batch touches, into a new folder, and
+then appends one log file naming them: the log append is the commit point.
+Readers take each bucket's latest committed folder, so a stop mid-merge
+leaves the previous state readable and the batch can simply be applied again.
+A batch id already in the log is skipped, which makes re-applying a batch a
+no-op.  Nothing is deleted; superseded folders remain for audit.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "_bucket"
+LOG_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("bucket", T.LongType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema  # data columns, without the bucket column
+        self._manifest: dict[int, tuple[int, str]] | None = None  # bucket -> (batch id, folder)
+        self._committed: set[int] | None = None
+
+    # ------------------------------------------------------------ log
+    def _load(self) -> None:
+        """Read the commit log once; afterwards this writer keeps it up to date in memory."""
+        if self._manifest is not None:
+            return
+        self._manifest, self._committed = {}, set()
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log").collect()
+        except Exception:
+            rows = []
+        for batch_id, bucket, path in rows:
+            self._committed.add(batch_id)
+            if path and (bucket not in self._manifest or self._manifest[bucket][0] <= batch_id):
+                self._manifest[bucket] = (batch_id, path)
+
+    def committed_batches(self) -> set[int]:
+        self._load()
+        return self._committed
+
+    def _append_log(self, batch_id: int, entries: list[tuple[int, str]]) -> None:
+        rows = [(batch_id, b, p) for b, p in entries] or [(batch_id, -1, "")]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        self._committed.add(batch_id)
+        for b, p in entries:
+            self._manifest[b] = (batch_id, p)
+
+    # ------------------------------------------------------------ read / merge
+    def _scan(self, buckets: list[int] | None) -> DataFrame | None:
+        self._load()
+        chosen = self._manifest if buckets is None else {b: self._manifest[b] for b in buckets if b in self._manifest}
+        paths = [p for _, p in chosen.values()]
+        if not paths:
+            return None
+        df = self.spark.read.schema(self.schema).parquet(*paths)
+        bucket = F.regexp_extract(F.col("_metadata.file_path"), f"{BUCKET}=(-?[0-9]+)", 1).cast("long")
+        return df.select(*[F.col(f.name) for f in self.schema.fields], bucket.alias(BUCKET))
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        df = self._scan(buckets)
+        if df is None:
+            return self.spark.createDataFrame([], self.schema)
+        return df.drop(BUCKET)
+
+    def read_with_bucket(self, buckets: list[int]) -> DataFrame:
+        df = self._scan(buckets)
+        if df is None:
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.select("*", F.lit(None).cast("long").alias(BUCKET))
+        return df
+
+    def merge(self, batch_id: int, incoming: DataFrame,
+              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merge `incoming` (data columns plus `_bucket`) into the table.
+
+        `combine(current_rows, incoming_rows)` returns the new rows of the touched
+        buckets (with `_bucket`).  Returns False when the batch was already committed.
+        """
+        if batch_id in self.committed_batches():
+            return False
+        incoming = incoming.persist()
+        try:
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            if not touched:
+                self._append_log(batch_id, [])
+                return True
+            merged = combine(self.read_with_bucket(touched), incoming)
+            out = f"{self.root}/data/{batch_id}-{uuid.uuid4().hex[:8]}"
+            merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(out)
+            # Every touched bucket has incoming rows, so each one was written.
+            self._append_log(batch_id, [(int(b), f"{out}/{BUCKET}={b}") for b in touched])
+        finally:
+            incoming.unpersist()
+        return True
