@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhire.functions import date_key, date_from_key
 from tallyhire.operators.combine import Agg, aggregate_by_labels, drill_across, global_totals, partial_by, finish
 from tallyhire.plans.measures import funnel_metric, funnel_metric_name, ratio_column
-from tallyhire.plans.security import secure_fact, visible_consultants, default_executive_email
+from tallyhire.plans.security import default_executive_email, secure_fact, visible_consultants
 from tallyhire.plans.warehouse import Warehouse
 
 INCOME = Agg("income", "money", "netamountgbp")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhire.plans import dimensions as D
 from tallyhire.plans import facts as X
 from tallyhire.plans import staging as S
-from tallyhire.sources.raw import Sources
+from tallyhire.sources.raw import SOURCE_TABLES, Sources, source_path
 from tallyhire.sources.workspace import materialize, new_run_dir
 
 GOLD_TABLES = (
@@ -51,16 +51,77 @@ PUBLISHED_COLUMNS = {
 }
 
 
+# Tables written once per session and source load when a warehouse is opened with
+# materialisation: the shared inputs of several facts and every gold table.
+MATERIALIZED = (
+    "stage_status_history", "vacancy_keys", "placement_keys", "fx_rate_monthly", *GOLD_TABLES,
+)
+
+_OPEN: dict[tuple, "Warehouse"] = {}
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str) -> tuple:
+    """(path, size, modification time) of every file of the source folder's tables.
+
+    Listing runs through the Hadoop file system, so it costs metadata calls only.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in SOURCE_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(source_path(source_dir, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(entries))
+
+
 class Warehouse:
-    """All tables of one load as lazy DataFrames."""
+    """All tables of one load as lazy DataFrames.
+
+    With `persist_root`, each table in MATERIALIZED is written there on first use
+    and read back, so later queries of the same session read the stored table
+    instead of recomputing its lineage.
+    """
 
-    def __init__(self, spark: SparkSession, sources: Sources):
+    def __init__(self, spark: SparkSession, sources: Sources, persist_root: str | None = None):
         self.spark = spark
         self.sources = sources
+        self.persist_root = persist_root
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
-        return cls(spark, Sources(spark, source_dir))
+    def open(cls, spark: SparkSession, source_dir: str, materialize_tables: bool = True) -> "Warehouse":
+        """The warehouse of a source folder; one shared, materialising instance per session
+        and unchanged source load."""
+        if not materialize_tables:
+            return cls(spark, Sources(spark, source_dir))
+        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), source_fingerprint(spark, source_dir))
+        w = _OPEN.get(key)
+        if w is None or w.spark is not spark:
+            w = cls(spark, Sources(spark, source_dir), new_run_dir(spark, "gold-cache"))
+            _OPEN.clear()
+            _OPEN[key] = w
+        return w
+
+    def __getattribute__(self, name: str):
+        if name in MATERIALIZED:
+            d = object.__getattribute__(self, "__dict__")
+            if name in d:
+                return d[name]
+            df = object.__getattribute__(self, "_build")(name)
+            root = d.get("persist_root")
+            if root is not None:
+                df = materialize(df, f"{root}/{name}")
+            d[name] = df
+            return df
+        return object.__getattribute__(self, name)
+
+    def _build(self, name: str) -> DataFrame:
+        return getattr(type(self), name).func(self)
 
     def table(self, name: str) -> DataFrame:
         """A staged or gold table in its published shape."""
