@@ -8,6 +8,8 @@ workspace and reads them back, cutting lineage for full rebuilds.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,28 @@ MATERIALIZED = (
 )
 
 _OPEN: dict[tuple, "Warehouse"] = {}
+_LOCKS: dict[tuple[int, str], threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+# Build order for warming the cache: each wave only reads tables of earlier waves.
+WARM_WAVES = (
+    ("stage_status_history", "vacancy_keys", "fx_rate_monthly", "dim_date", "dim_office", "dim_industry",
+     "dim_discipline", "dim_stage", "dim_consultant", "dim_client", "dim_vacancy", "sec_user_team"),
+    ("fact_application", "fact_application_line", "placement_keys", "fact_target"),
+    ("fact_placement", "fact_fee_transaction"),
+)
+# Intermediate tables a gold table reads.
+WARM_NEEDS = {
+    "fact_application": ("stage_status_history", "vacancy_keys"),
+    "fact_application_line": ("stage_status_history", "vacancy_keys"),
+    "fact_placement": ("stage_status_history", "vacancy_keys", "fx_rate_monthly"),
+    "fact_fee_transaction": ("placement_keys", "vacancy_keys", "fx_rate_monthly"),
+}
+
+
+def _lock_for(w: "Warehouse", name: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault((id(w), name), threading.Lock())
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> tuple:
@@ -112,14 +136,26 @@ class Warehouse:
             d = object.__getattribute__(self, "__dict__")
             if name in d:
                 return d[name]
-            df = object.__getattribute__(self, "_build")(name)
-            root = d.get("persist_root")
-            if root is not None:
-                df = materialize(df, f"{root}/{name}")
-            d[name] = df
-            return df
+            with _lock_for(self, name):
+                if name in d:
+                    return d[name]
+                df = object.__getattribute__(self, "_build")(name)
+                root = d.get("persist_root")
+                if root is not None:
+                    df = materialize(df, f"{root}/{name}")
+                d[name] = df
+                return df
         return object.__getattribute__(self, name)
 
+    def warm(self, names=GOLD_TABLES) -> "Warehouse":
+        """Materialise tables in dependency waves; tables of one wave are built as concurrent jobs."""
+        wanted = set(names)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for wave in WARM_WAVES:
+                todo = [n for n in wave if n in wanted or any(n in WARM_NEEDS.get(x, ()) for x in wanted)]
+                list(pool.map(lambda n: getattr(self, n), todo))
+        return self
+
     def _build(self, name: str) -> DataFrame:
         return getattr(type(self), name).func(self)
 
