@@ -33,7 +33,11 @@ STATUS_LOG_SCHEMA = T.StructType([
     T.StructField("date_modified", T.TimestampNTZType()),
 ])
 
-SNAPSHOT_BUCKETS = 16
+# Snapshot layout: vacancy-id ranges (new activity mostly concerns recent vacancies, so a
+# batch rewrites few ranges), each split by candidate so one busy vacancy spreads over
+# several buckets.
+VACANCY_RANGE = 1000
+CANDIDATE_SPLIT = 8
 MILESTONE_COLUMNS = [f"{name}_at" for name in MILESTONES] + ["exit_at"]
 SNAPSHOT_SCHEMA = T.StructType(
     [T.StructField("candidate_id", T.LongType()), T.StructField("joborder_id", T.LongType())]
@@ -62,8 +66,11 @@ def _snapshot_partials(events: DataFrame) -> DataFrame:
     return events.groupBy("candidate_id", "joborder_id").agg(*aggs)
 
 
-def _with_app_bucket(df: DataFrame, buckets: int = SNAPSHOT_BUCKETS) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("candidate_id", "joborder_id"), F.lit(buckets)))
+def _with_app_bucket(df: DataFrame, vacancy_range: int = VACANCY_RANGE,
+                     candidate_split: int = CANDIDATE_SPLIT) -> DataFrame:
+    vacancy_part = F.floor(F.col("joborder_id") / F.lit(vacancy_range))
+    candidate_part = F.pmod(F.xxhash64("candidate_id"), F.lit(candidate_split))
+    return df.withColumn(BUCKET, (vacancy_part * candidate_split + candidate_part).cast("long"))
 
 
 def _combine_snapshots(current: DataFrame, incoming: DataFrame) -> DataFrame:
