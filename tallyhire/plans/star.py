@@ -175,3 +175,31 @@ def star_query(spark: SparkSession, source_dir: str,
                roles: Mapping[str, str] | None = None) -> DataFrame:
     """General star query over a source folder (defaults: a team-by-fiscal-year scorecard)."""
     return star_measures(Warehouse.open(spark, source_dir), measures, by, filters, email, roles)
+
+
+# Drill paths of the model, top level first.
+HIERARCHIES = {
+    "fiscal": ("date.fiscal_year", "date.fiscal_quarter", "date.fiscal_period"),
+    "calendar": ("date.calendar_year", "date.calendar_quarter_number", "date.month_number", "date.date"),
+    "team": ("consultant.consultant_office", "consultant.team", "consultant.consultant_name"),
+    "geography": ("office.region", "office.office_name", "office.city"),
+    "industry": ("industry.industry", "industry.sub_sector"),
+    "client": ("client.client_industry", "client.client_sub_sector", "client.client_name"),
+}
+
+
+def drill(w: Warehouse, measures: Sequence[str], hierarchy: str, depth: int, totals: bool = False,
+          filters: Mapping[str, object] | None = None, email: str | None = None) -> DataFrame:
+    """Measures at `depth` levels of a hierarchy; with totals, every level above it and the
+    grand total as well (a `level` column tells them apart).  Ratios are recomputed per level."""
+    levels = list(HIERARCHIES[hierarchy][:depth])
+    if not totals:
+        return star_measures(w, measures, levels, filters, email)
+    out = None
+    for d in range(depth, -1, -1):
+        part = star_measures(w, measures, levels[:d], filters, email)
+        for attr in levels[d:]:
+            part = part.withColumn(_split(attr)[1], F.lit(None).cast("string"))
+        part = part.withColumn("level", F.lit(d))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select("level", *[_split(a)[1] for a in levels], *[_measure_column(m) for m in measures])

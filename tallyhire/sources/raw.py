@@ -83,3 +83,17 @@ class Sources(Mapping):
         merged = {n: self[n] for n in SOURCE_TABLES if self.present(n)}
         merged.update(frames)
         return Sources(self.spark, None, merged)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV export with every column kept as text; empty fields become null.
+
+    Quotes are escaped by doubling, so labels with commas and quotes survive.
+    """
+    return spark.read.csv(path, header=True, inferSchema=False, escape='"')
+
+
+def read_json_text(spark: SparkSession, path: str) -> DataFrame:
+    """Downloaded JSON files as one unparsed row per file: (filename, content)."""
+    return spark.read.text(path, wholetext=True).select(
+        "_metadata.file_name", "value").withColumnsRenamed({"file_name": "filename", "value": "content"})
