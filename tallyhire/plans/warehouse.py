@@ -60,6 +60,8 @@ MATERIALIZED = (
 )
 
 _OPEN: dict[tuple, "Warehouse"] = {}
+# Source loads whose warehouses stay open in one process, least recently used dropped first.
+OPEN_LIMIT = 4
 _LOCKS: dict[tuple[int, str], threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
@@ -124,11 +126,12 @@ class Warehouse:
         if not materialize_tables:
             return cls(spark, Sources(spark, source_dir))
         key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), source_fingerprint(spark, source_dir))
-        w = _OPEN.get(key)
+        w = _OPEN.pop(key, None)
         if w is None or w.spark is not spark:
             w = cls(spark, Sources(spark, source_dir), new_run_dir(spark, "gold-cache"))
-            _OPEN.clear()
-            _OPEN[key] = w
+        _OPEN[key] = w
+        while len(_OPEN) > OPEN_LIMIT:
+            _OPEN.pop(next(iter(_OPEN)))
         return w
 
     def __getattribute__(self, name: str):
