@@ -2,8 +2,9 @@
 
 `Warehouse` wires the builders together and memoises each lazy DataFrame, so a
 table used by several others (staged status log, vacancy keys, monthly rates)
-is one plan.  `materialize_staging` writes the shared inputs once to the
-workspace and reads them back, cutting lineage for full rebuilds.
+is one plan.  With a persist folder, the shared inputs and every gold table
+are written once and read back, cutting lineage: later queries and checks
+read the stored tables instead of recomputing them.
 """
 
 from __future__ import annotations
@@ -287,15 +288,6 @@ class Warehouse:
     def fact_target(self) -> DataFrame:
         return X.fact_target(self.stage_targets, self.stage_users, self.dim_office)
 
-    # ------------------------------------------------------------ lineage
-    def materialize_staging(self, run_dir: str | None = None) -> "Warehouse":
-        """Write the staged status log (read by three facts) and the vacancy keys once, and
-        read them back, so later facts do not recompute the de-duplication and remapping."""
-        run_dir = run_dir or new_run_dir(self.spark, "staging")
-        self.__dict__["stage_status_history"] = materialize(self.stage_status_history, f"{run_dir}/stage_status_history")
-        self.__dict__["vacancy_keys"] = materialize(self.vacancy_keys, f"{run_dir}/vacancy_keys")
-        return self
-
 
 def published(df: DataFrame, name: str) -> DataFrame:
     return df.select(*PUBLISHED_COLUMNS[name])
