@@ -66,6 +66,8 @@ OPEN_LIMIT = 4
 _LOCKS: dict[tuple[int, str], threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
+# Tables of one wave built as concurrent jobs.
+WARM_THREADS = 4
 # Build order for warming the cache: each wave only reads tables of earlier waves.
 WARM_WAVES = (
     ("stage_status_history", "vacancy_keys", "fx_rate_monthly", "dim_date", "dim_office", "dim_industry",
@@ -154,7 +156,7 @@ class Warehouse:
     def warm(self, names=GOLD_TABLES) -> "Warehouse":
         """Materialise tables in dependency waves; tables of one wave are built as concurrent jobs."""
         wanted = set(names)
-        with ThreadPoolExecutor(max_workers=4) as pool:
+        with ThreadPoolExecutor(max_workers=WARM_THREADS) as pool:
             for wave in WARM_WAVES:
                 todo = [n for n in wave if n in wanted or any(n in WARM_NEEDS.get(x, ()) for x in wanted)]
                 list(pool.map(lambda n: getattr(self, n), todo))
