@@ -60,6 +60,16 @@ MATERIALIZED = (
     "stage_status_history", "vacancy_keys", "placement_keys", "fx_rate_monthly", *GOLD_TABLES,
 )
 
+# Stored facts are sorted by their main date key inside each file, so Parquet row-group
+# statistics let date-range filters skip most of a file (a local sort, no shuffle).
+CLUSTER_BY = {
+    "fact_application": "submitteddatekey",
+    "fact_application_line": "eventdatekey",
+    "fact_placement": "placeddatekey",
+    "fact_fee_transaction": "documentdatekey",
+    "fact_target": "datekey",
+}
+
 _OPEN: dict[tuple, "Warehouse"] = {}
 # Source loads whose warehouses stay open in one process, least recently used dropped first.
 OPEN_LIMIT = 4
@@ -148,7 +158,9 @@ class Warehouse:
                 df = object.__getattribute__(self, "_build")(name)
                 root = d.get("persist_root")
                 if root is not None:
-                    df = materialize(df, f"{root}/{name}")
+                    order = CLUSTER_BY.get(name)
+                    stored = df.sortWithinPartitions(order) if order else df
+                    df = materialize(stored, f"{root}/{name}")
                 d[name] = df
                 return df
         return object.__getattribute__(self, name)
