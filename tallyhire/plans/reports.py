@@ -225,7 +225,7 @@ def consultant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 def secured_consultant_scorecard(spark: SparkSession, source_dir: str, email: str | None = None) -> DataFrame:
     """The consultant scorecard as `email` may see it under team-based row-level security.
 
-    Without an email, the first user of the CRM (the firm's head) is used.
+    Without an email, the firm's head (CRM user 1) is used.
     """
     w = Warehouse.open(spark, source_dir)
     who = default_executive_email(w) if email is None else email

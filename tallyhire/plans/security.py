@@ -40,8 +40,10 @@ def secure_fact(fact: DataFrame, visible: DataFrame, key: str = "consultantkey")
     return fact.join(visible, fact[key] == visible["_visible_key"], "left_semi")
 
 
-def default_executive_email(w: Warehouse) -> DataFrame:
-    """The email of the CRM's first user (the firm's head), as a one-row DataFrame."""
-    users = w.stage_users
-    first = users.agg(F.min("user_id").alias("_first_id"))
-    return users.join(first, users["user_id"] == first["_first_id"], "left_semi").select("email")
+# The CRM user whose access list must cover every team (the firm's head).
+FIRM_HEAD_USER_ID = 1
+
+
+def default_executive_email(w: Warehouse, user_id: int = FIRM_HEAD_USER_ID) -> DataFrame:
+    """The email of the firm's head in the CRM, as a one-row DataFrame (no row if absent)."""
+    return w.stage_users.filter(F.col("user_id") == user_id).select("email")
