@@ -20,6 +20,7 @@ def remap_merged_ids(df: DataFrame, merges: DataFrame, id_col: str = "candidate_
     join is cheap and adaptive execution can broadcast it at run time.
     """
     m = merges.select(F.col("candidate_id").alias("_dup_id"), F.col("merged_into_id").alias("_survivor_id"))
+    # A broadcast hint on `merges` carries through this projection to the join.
     return (
         df.join(m, df[id_col] == m["_dup_id"], "left")
         .withColumn(keep_as, F.col(id_col))
@@ -28,6 +29,16 @@ def remap_merged_ids(df: DataFrame, merges: DataFrame, id_col: str = "candidate_
     )
 
 
+# Largest side, in rows, that a join broadcasts after counting it.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when an exact count shows it is small; beyond that the join is
+    left to the shuffle planner (sort-merge with adaptive skew handling).  Costs one count."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def with_unknown_member(dim: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """Append the Unknown member row; columns not named in `values` are null."""
     row = [

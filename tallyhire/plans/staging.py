@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhire.functions import parse_day_first, parse_year_month, salary_max, salary_min
 from tallyhire.functions.money import MONEY
-from tallyhire.operators.keys import remap_merged_ids
+from tallyhire.operators.keys import broadcast_if_small, remap_merged_ids
 
 FX_PREFIX = "fx/"
 HOLIDAY_PREFIX = "calendar/"
@@ -132,9 +132,10 @@ def stage_status_history(history: DataFrame, candidates: DataFrame) -> DataFrame
         F.col("status_to").alias("status_to_code"),
         F.col("date_modified").alias("modified_at"),
     )
-    return remap_merged_ids(events, candidate_merges(candidates)).select(
-        *stage_status_history_columns, "modified_at"
-    )
+    # The merge map is a small slice of the candidates; broadcasting it (after a size check)
+    # keeps the largest table from being shuffled just to remap a few ids.
+    merges = broadcast_if_small(candidate_merges(candidates))
+    return remap_merged_ids(events, merges).select(*stage_status_history_columns, "modified_at")
 
 
 stage_users_columns = (
