@@ -71,6 +71,7 @@ CLUSTER_BY = {
 }
 
 _OPEN: dict[tuple, "Warehouse"] = {}
+_SEEN: set[tuple] = set()
 # Source loads whose warehouses stay open in one process, least recently used dropped first.
 OPEN_LIMIT = 4
 _LOCKS: dict[tuple[int, str], threading.Lock] = {}
@@ -133,12 +134,20 @@ class Warehouse:
         self.persist_root = persist_root
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, materialize_tables: bool = True) -> "Warehouse":
-        """The warehouse of a source folder; one shared, materialising instance per session
-        and unchanged source load."""
-        if not materialize_tables:
+    def open(cls, spark: SparkSession, source_dir: str, materialize_tables: bool | None = None) -> "Warehouse":
+        """The warehouse of a source folder.
+
+        materialize_tables: True writes each table once and shares the warehouse across
+        queries of the session; False builds lazy plans only; None (default) does the
+        latter on the first query of a source load and the former once it is reused, so
+        a one-off query pays no writes and a session of queries builds each table once.
+        """
+        if materialize_tables is False:
             return cls(spark, Sources(spark, source_dir))
         key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), source_fingerprint(spark, source_dir))
+        if materialize_tables is None and key not in _SEEN:
+            _SEEN.add(key)
+            return cls(spark, Sources(spark, source_dir))
         w = _OPEN.pop(key, None)
         if w is None or w.spark is not spark:
             w = cls(spark, Sources(spark, source_dir), new_run_dir(spark, "gold-cache"))
