@@ -73,10 +73,12 @@ def aggregate_by_labels(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key:
     return finish(merged, labels, aggs) if finalize else merged
 
 
-def drill_across(parts: Sequence[tuple[DataFrame, Sequence[Agg]]], labels: Sequence[str]) -> DataFrame:
+def drill_across(parts: Sequence[tuple[DataFrame, Sequence[Agg]]], labels: Sequence[str],
+                 drop_empty: bool = False) -> DataFrame:
     """Align per-fact results on their labels; a measure missing for a label set is null.
 
     Each part must be an unfinalised result (partial columns) grouped by `labels`.
+    With `drop_empty`, label sets whose measures are all null are left out.
     """
     union = None
     all_aggs: list[Agg] = []
@@ -84,7 +86,14 @@ def drill_across(parts: Sequence[tuple[DataFrame, Sequence[Agg]]], labels: Seque
         all_aggs.extend(aggs)
         union = df if union is None else union.unionByName(df, allowMissingColumns=True)
     merged = union.groupBy(*labels).agg(*[c for a in all_aggs for c in a.merge()])
-    return finish(merged, labels, all_aggs)
+    out = finish(merged, labels, all_aggs)
+    if drop_empty:
+        present = None
+        for a in all_aggs:
+            c = F.col(a.name).isNotNull()
+            present = c if present is None else present | c
+        out = out.filter(present)
+    return out
 
 
 def global_totals(parts: Sequence[tuple[DataFrame, Sequence[Agg]]]) -> DataFrame:

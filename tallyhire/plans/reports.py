@@ -145,7 +145,7 @@ def income_vs_target_by_period(spark: SparkSession, source_dir: str) -> DataFram
                              finalize=False), [INCOME]),
         (aggregate_by_labels(w.fact_target, "datekey", w.dim_date, "datekey", labels, [TARGET],
                              finalize=False), [TARGET]),
-    ], labels)
+    ], labels, drop_empty=True)
     return out.select(*labels, "income", "target_income",
                       ratio_column("income", "target_income").alias("income_vs_target_pct"))
 
@@ -176,7 +176,7 @@ def ledger_vs_attributed(spark: SparkSession, source_dir: str) -> DataFrame:
                              finalize=False), [ledger]),
         (aggregate_by_labels(fees, "originalinvoicedatekey", w.dim_date, "datekey", ["fiscal_year"], [attributed],
                              finalize=False), [attributed]),
-    ], ["fiscal_year"])
+    ], ["fiscal_year"], drop_empty=True)
     return out
 
 
@@ -205,9 +205,7 @@ def _scorecard(w: Warehouse, fees: DataFrame, targets: DataFrame, placements: Da
         (aggregate_by_labels(targets, "consultantkey", dim, "consultantkey", labels, [TARGET], finalize=False), [TARGET]),
         (aggregate_by_labels(placements, "consultantkey", dim, "consultantkey", labels, [PLACEMENTS, FALL_OFFS],
                              finalize=False), [PLACEMENTS, FALL_OFFS]),
-    ], labels)
-    out = out.filter(F.coalesce(F.col("income").cast("double"), F.col("target_income").cast("double"),
-                                F.col("placements").cast("double"), F.col("fall_offs").cast("double")).isNotNull())
+    ], labels, drop_empty=True)
     return out.select(
         *labels, "income", "target_income",
         ratio_column("income", "target_income").alias("income_vs_target_pct"),
@@ -279,7 +277,7 @@ def consultant_monthly_activity(spark: SparkSession, source_dir: str) -> DataFra
         part(w.fact_placement, "placeddatekey", [PLACEMENTS]),
         part(w.fact_fee_transaction, "documentdatekey", [INCOME]),
         part(w.fact_target, "datekey", [target]),
-    ], ["consultantkey", "month_start"])
+    ], ["consultantkey", "month_start"], drop_empty=True)
 
 
 # ------------------------------------------------------------------ offices, clients, placements

@@ -9,3 +9,4 @@ WITH r AS (
 SELECT consultantkey, make_date(CAST(k // 10000 AS INTEGER), CAST((k // 100) % 100 AS INTEGER), 1) AS month_start,
        sum(cv) AS cvs_sent, sum(iv) AS reached_interview, sum(plc) AS placements, sum(inc) AS income, sum(tgt) AS target
 FROM r WHERE k > 0 GROUP BY 1, 2
+HAVING sum(cv) IS NOT NULL OR sum(iv) IS NOT NULL OR sum(plc) IS NOT NULL OR sum(inc) IS NOT NULL OR sum(tgt) IS NOT NULL

@@ -21,3 +21,4 @@ WITH labelled AS (
 SELECT fiscal_year, fiscal_period, income, target_income,
        CASE WHEN target_income = 0 THEN NULL ELSE income / target_income END AS income_vs_target_pct
 FROM agg
+WHERE income IS NOT NULL OR target_income IS NOT NULL

@@ -12,3 +12,4 @@ WITH r AS (
 SELECT fiscal_year, sum(v) FILTER (WHERE kind = 'ledger') AS ledger_income,
        sum(v) FILTER (WHERE kind = 'attributed') AS attributed_income
 FROM l GROUP BY 1
+HAVING sum(v) FILTER (WHERE kind = 'ledger') IS NOT NULL OR sum(v) FILTER (WHERE kind = 'attributed') IS NOT NULL
