@@ -12,10 +12,12 @@ from tallyhire.functions.calendar import (
     parse_day_first,
     parse_year_month,
 )
+from tallyhire.functions.keys import composite_id
 from tallyhire.functions.money import ratio, to_money
 from tallyhire.functions.text import salary_tokens, salary_max, salary_min
 
 __all__ = [
+    "composite_id",
     "date_key",
     "date_from_key",
     "fiscal_period_label",

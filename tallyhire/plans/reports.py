@@ -382,7 +382,19 @@ APPLICATION_DETAIL_LABELS = [
 def application_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drill-through table of funnel counts and average stage durations by vacancy, client,
     candidate and consultant attributes (no application id is shown)."""
-    w = Warehouse.open(spark, source_dir)
+    return drill_through(Warehouse.open(spark, source_dir))
+
+
+def drill_through(w: Warehouse, filters=None, metric: int | None = None) -> DataFrame:
+    """The application detail table under slicer filters carried from a summary visual.
+
+    filters: {'dimension.column': values} as in star queries, applied to the application
+    snapshot through its relationships.  metric: keep only rows where that funnel metric
+    (0-5) is above zero.
+    """
+    from tallyhire.plans.star import filtered_fact
+
+    apps = filtered_fact(w, "fact_application", filters or {})
     aggs = [
         Agg("reached_interview", "sum", "reachedinterview"), Agg("reached_offer", "sum", "reachedoffer"),
         Agg("placed", "sum", "isplaced"), Agg("did_not_progress", "sum", "isexited"), Agg("open", "sum", "isopen"),
@@ -390,7 +402,7 @@ def application_detail(spark: SparkSession, source_dir: str) -> DataFrame:
         Agg("avg_days_to_placed", "avg", "daystoplaced"),
     ]
     keys = ["vacancykey", "clientkey", "industrykey", "disciplinekey", "consultantkey", "can_relocate"]
-    per_keys = partial_by(w.fact_application, keys, aggs)
+    per_keys = partial_by(apps, keys, aggs)
     v = w.dim_vacancy.select(F.col("vacancykey").alias("_vk"), "job_title", "job_status", "work_arrangement",
                              "expected_start_date")
     d = w.dim_discipline.select(F.col("disciplinekey").alias("_dk"), "discipline")
@@ -405,7 +417,11 @@ def application_detail(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(u, per_keys["consultantkey"] == u["_uk"], "left")
     )
     merged = joined.groupBy(*APPLICATION_DETAIL_LABELS).agg(*[col for a in aggs for col in a.merge()])
-    return finish(merged, APPLICATION_DETAIL_LABELS, aggs)
+    out = finish(merged, APPLICATION_DETAIL_LABELS, aggs)
+    if metric is not None and metric in range(1, 6):
+        column = ("reached_interview", "reached_offer", "placed", "did_not_progress", "open")[metric - 1]
+        out = out.filter(F.col(column) > 0)
+    return out
 
 
 def metric_rollup_fiscal(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,6 +69,35 @@ def _filter_values(col, spec):
     return col.isin(*list(spec))
 
 
+def filtered_fact(w: Warehouse, fact_name: str, filters: Mapping[str, object],
+                  email: str | None = None, role: str | None = None) -> DataFrame:
+    """A fact reduced by slicer filters on its related dimensions (semi joins) and,
+    with an email, by row-level security.  Filters on unrelated dimensions are ignored."""
+    rel = dict(RELATIONSHIPS[fact_name])
+    if role is not None:
+        dim, key = INACTIVE_ROLES[fact_name][role]
+        rel[dim] = key
+    fact = getattr(w, fact_name)
+    if email is not None:
+        fact = secure_fact(fact, visible_consultants(w.dim_consultant, w.sec_user_team, email))
+    for attr, spec in filters.items():
+        dim, col = _split(attr)
+        if dim not in rel:
+            continue
+        table, key = DIMENSIONS[dim]
+        keys = getattr(w, table).filter(_filter_values(F.col(col), spec)).select(F.col(key).alias("_fk"))
+        fact = fact.join(keys, fact[rel[dim]] == keys["_fk"], "left_semi")
+    return fact
+
+
+def members_with_data(w: Warehouse, attrs: Sequence[str], measure: str = "CVs Sent",
+                      filters: Mapping[str, object] | None = None, minimum: float = 0) -> DataFrame:
+    """Members of some attributes whose measure exceeds `minimum` (a filter on a measure),
+    as slicers list only members with data."""
+    out = star_measures(w, [measure], attrs, filters)
+    return out.filter(F.col(_measure_column(measure)) > minimum)
+
+
 def _measure_column(measure: str) -> str:
     """Output column of a measure: 'Income vs Target %' -> 'income_vs_target_pct'."""
     return measure.lower().replace("%", "pct").replace("-", "_").replace(" ", "_")
@@ -108,16 +137,9 @@ def star_measures(w: Warehouse, measures: Sequence[str], by: Sequence[str] = (),
         if fact_name in roles:
             dim, key = INACTIVE_ROLES[fact_name][roles[fact_name]]
             rel[dim] = key
-        fact = getattr(w, fact_name)
+        fact = filtered_fact(w, fact_name, filters, role=roles.get(fact_name))
         if visible is not None:
             fact = secure_fact(fact, visible)
-        for attr, spec in filters.items():
-            dim, col = _split(attr)
-            if dim not in rel:
-                continue
-            table, key = DIMENSIONS[dim]
-            keys = getattr(w, table).filter(_filter_values(F.col(col), spec)).select(F.col(key).alias("_fk"))
-            fact = fact.join(keys, fact[rel[dim]] == keys["_fk"], "left_semi")
         related = [a for a in by if _split(a)[0] in rel]
         dims_needed = sorted({_split(a)[0] for a in related})
         key_cols = [F.col(rel[d]).alias(f"_k_{d}") for d in dims_needed]
