@@ -21,7 +21,3 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     """Numerator / denominator as double; null when either side is null or the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
-
-def money_total(value: Column) -> Column:
-    """Exact sum of a money column, widened so totals cannot overflow."""
-    return F.sum(value).cast(MONEY_TOTAL)

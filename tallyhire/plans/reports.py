@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhire.functions import date_key, date_from_key
+from tallyhire.functions import date_from_key
 from tallyhire.operators.combine import Agg, aggregate_by_labels, drill_across, global_totals, partial_by, finish
 from tallyhire.plans.measures import funnel_metric, funnel_metric_name, ratio_column
 from tallyhire.plans.security import default_executive_email, secure_fact, visible_consultants
