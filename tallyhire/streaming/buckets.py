@@ -10,6 +10,7 @@ no-op.  Nothing is deleted; superseded folders remain for audit.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -25,6 +26,25 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def _write_file_atomically(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small file through the cluster's file system: a hidden temporary name first,
+    then a rename, so readers (which skip names starting with '.') never see half a file."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    Path = jvm.org.apache.hadoop.fs.Path
+    target = Path(f"{folder}/{name}")
+    tmp = Path(f"{folder}/.{name}.tmp")
+    fs = target.getFileSystem(conf)
+    fs.mkdirs(Path(folder))
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not commit {target}")
+
+
 class BucketedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
@@ -54,7 +74,8 @@ class BucketedTable:
 
     def _append_log(self, batch_id: int, entries: list[tuple[int, str]]) -> None:
         rows = [(batch_id, b, p) for b, p in entries] or [(batch_id, -1, "")]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        text = "".join(json.dumps({"batch_id": i, "bucket": b, "path": p}) + "\n" for i, b, p in rows)
+        _write_file_atomically(self.spark, f"{self.root}/_log", f"batch-{batch_id}-{uuid.uuid4().hex[:8]}.json", text)
         self._committed.add(batch_id)
         for b, p in entries:
             self._manifest[b] = (batch_id, p)
