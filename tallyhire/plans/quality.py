@@ -179,7 +179,7 @@ def gate(w: Warehouse) -> DataFrame:
         counted = check(w).agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), "failures")
         rows = counted if rows is None else rows.unionByName(counted)
-    # Seventeen rows: a single window partition is the simplest way to share the verdict.
+    # Seventeen rows: a single window partition is the simplest way to share the decision.
     everything = Window.partitionBy()
     blocking = F.sum(F.when((F.col("severity") == ERROR) & (F.col("failures") > 0), 1).otherwise(0)).over(everything)
     return rows.select(
@@ -380,7 +380,7 @@ def reconcile_targets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every named check with severity, failures and the publishing verdict."""
+    """Every named check with severity, failures and the publishing decision."""
     return _run(spark, source_dir, gate)
 
 
