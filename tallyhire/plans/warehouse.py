@@ -145,9 +145,10 @@ class Warehouse:
         if materialize_tables is False:
             return cls(spark, Sources(spark, source_dir))
         key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), source_fingerprint(spark, source_dir))
-        if materialize_tables is None and key not in _SEEN:
+        if materialize_tables is None and key not in _SEEN and key not in _OPEN:
             _SEEN.add(key)
             return cls(spark, Sources(spark, source_dir))
+        _SEEN.add(key)
         w = _OPEN.pop(key, None)
         if w is None or w.spark is not spark:
             w = cls(spark, Sources(spark, source_dir), new_run_dir(spark, "gold-cache"))
