@@ -238,9 +238,9 @@ def attainment_distribution(spark: SparkSession, source_dir: str,
     fy_end = F.make_date(F.col("fy") + 1, F.lit(3), F.lit(31))
     settled = (F.datediff(fy_start, F.col("start_date")) >= settled_days) & (
         F.col("leave_date").isNull() | (F.col("leave_date") > fy_end))
-    rows = years.select(ratio.alias("ratio"), F.coalesce(settled, F.lit(False)).alias("_settled"))
-    labelled = rows.select(F.lit("all").alias("population"), "ratio").unionByName(
-        rows.filter("_settled").select(F.lit("settled").alias("population"), "ratio"))
+    populations = F.when(F.coalesce(settled, F.lit(False)), F.array(F.lit("all"), F.lit("settled"))).otherwise(
+        F.array(F.lit("all")))
+    labelled = years.select(F.explode(populations).alias("population"), ratio.alias("ratio"))
     # Consultant-years are bounded by consultants x years; one sorted partition per population.
     by_pop = Window.partitionBy("population")
     ranked = labelled.withColumn("_pos", F.row_number().over(by_pop.orderBy("ratio")) - 1).withColumn(
