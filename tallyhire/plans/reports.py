@@ -441,3 +441,23 @@ def metric_rollup_fiscal(spark: SparkSession, source_dir: str) -> DataFrame:
         level.alias("level"), "fiscal_year", "fiscal_quarter", "fiscal_period", "cvs_sent", "reached_interview",
         ratio_column("reached_interview", "cvs_sent").alias("cv_to_interview_pct"),
     )
+
+
+def booked_fee_by_discipline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked fee and salary in GBP by vacancy discipline, with the average fee percentage taken
+    as booked fee over salary (not a mean of per-placement percentages), largest fee first."""
+    from tallyhire.plans.star import star_measures
+
+    out = star_measures(Warehouse.open(spark, source_dir), ["Placements", "Booked Fee", "Salary GBP", "Avg Fee %"],
+                        ["discipline.discipline"])
+    return out.orderBy(F.desc_nulls_last("booked_fee"), F.asc_nulls_last("discipline"))
+
+
+def conversion_by_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funnel conversion by the recruiter's team: CVs sent, CV-to-interview, interview-to-offer
+    and offer-to-placed rates, each recomputed from the team's own counts."""
+    from tallyhire.plans.star import star_measures
+
+    return star_measures(Warehouse.open(spark, source_dir),
+                         ["CVs Sent", "CV to Interview %", "Interview to Offer %", "Offer to Placed %"],
+                         ["consultant.team"])
