@@ -396,3 +396,31 @@ def late_arrivals_by_month(spark: SparkSession, source_dir: str, late_after_days
         F.sum((lag > late_after_days).cast("int")).cast("bigint").alias("late_changes"),
         F.max(lag).cast("int").alias("max_lag_days"),
     ).orderBy("month_start")
+
+
+def working_days_to_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days to fill counted in working days (weekends and England and Wales bank holidays
+    excluded) per work arrangement: working days d with created < d <= first offer.
+
+    A running count of working days over the bounded calendar turns each difference into
+    two equi-joins against it (broadcast), so no placement is paired with a range of days.
+    """
+    w = Warehouse.open(spark, source_dir)
+    days = w.dim_date.filter(F.col("datekey") > 0).select("date", "is_working_day")
+    # The calendar has a fixed range (six fiscal years), so one ordered window partition is fine.
+    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    index = days.select("date", F.sum(F.col("is_working_day").cast("int")).over(running).alias("wd"))
+    p = w.fact_placement.select("vacancykey", "daystofill")
+    v = w.dim_vacancy.select(F.col("vacancykey").alias("_vk"), "work_arrangement", "created_date")
+    pv = p.join(v, p["vacancykey"] == v["_vk"], "left").withColumn(
+        "offer_date", F.date_add("created_date", F.col("daystofill")))
+    start = index.select(F.col("date").alias("_d0"), F.col("wd").alias("_w0"))
+    end = index.select(F.col("date").alias("_d1"), F.col("wd").alias("_w1"))
+    dated = (pv.join(F.broadcast(start), pv["created_date"] == start["_d0"], "left")
+             .join(F.broadcast(end), pv["offer_date"] == end["_d1"], "left"))
+    out = dated.groupBy("work_arrangement").agg(
+        F.count(F.lit(1)).cast("bigint").alias("placements"),
+        F.avg(F.col("_w1") - F.col("_w0")).alias("avg_working_days_to_fill"),
+        F.avg("daystofill").alias("avg_days_to_fill"),
+    )
+    return out
