@@ -190,21 +190,26 @@ def gate(w: Warehouse) -> DataFrame:
 
 # ------------------------------------------------------------------ declared column tests
 
-def declared_tests(w: Warehouse) -> list[tuple[str, str, str, DataFrame]]:
-    """(table, column, test, failing rows) for the declared tests of staged and gold tables."""
-    t: list[tuple[str, str, str, DataFrame]] = []
+def declared_tests(w: Warehouse) -> list[tuple[str, str, str, DataFrame, object]]:
+    """(table, column, test, failing rows, row predicate) for the declared tests of staged and
+    gold tables.  Row-level tests (not-null, accepted values) also carry the predicate that
+    marks a failing row, so all of one table's row tests can be counted in a single scan."""
+    t: list[tuple[str, str, str, DataFrame, object]] = []
 
     def unique(table, df, cols):
-        t.append((table, ",".join(cols), "unique", duplicate_groups(df, cols)))
+        t.append((table, ",".join(cols), "unique", duplicate_groups(df, cols), None))
 
     def not_null(table, df, col, where=None):
-        t.append((table, col, "not_null", check_not_null(df, col, where)))
+        failing = F.col(col).isNull() if where is None else (where & F.col(col).isNull())
+        t.append((table, col, "not_null", check_not_null(df, col, where), (df, failing)))
 
     def accepted(table, df, col, values):
-        t.append((table, col, "accepted_values", check_accepted_values(df, col, values)))
+        failing = F.col(col).isNotNull() & ~F.col(col).isin(*values)
+        t.append((table, col, "accepted_values", check_accepted_values(df, col, values), (df, failing)))
 
     def rel(table, df, col, parent_name, parent, key, where=None):
-        t.append((table, col, f"relationships:{parent_name}.{key}", check_relationship(df, col, parent, key, where)))
+        t.append((table, col, f"relationships:{parent_name}.{key}", check_relationship(df, col, parent, key, where),
+                  None))
 
     # staged
     unique("stage_job_orders", w.stage_job_orders, ["joborder_id"])
@@ -279,12 +284,28 @@ def declared_tests(w: Warehouse) -> list[tuple[str, str, str, DataFrame]]:
 
 
 def run_declared_tests(w: Warehouse) -> DataFrame:
-    rows = None
-    for table, column, test, failing in declared_tests(w):
-        counted = failing.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+    """Failure counts of every declared test: one aggregate per table for the row-level tests,
+    one query per uniqueness or relationship test, all unioned into a single plan."""
+    parts: list[DataFrame] = []
+    row_tests: dict[int, tuple[DataFrame, list]] = {}
+    for table, column, test, failing, predicate in declared_tests(w):
+        if predicate is not None:
+            df, cond = predicate
+            row_tests.setdefault(id(df), (df, []))[1].append((table, column, test, cond))
+            continue
+        parts.append(failing.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
-            "failures")
-        rows = counted if rows is None else rows.unionByName(counted)
+            "failures"))
+    for df, tests in row_tests.values():
+        sums = df.agg(*[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(f"_t{i}")
+                        for i, (_, _, _, cond) in enumerate(tests)])
+        labels = F.array(*[F.struct(F.lit(tb).alias("table_name"), F.lit(c).alias("column_name"),
+                                    F.lit(tt).alias("test"), F.coalesce(F.col(f"_t{i}"), F.lit(0)).alias("failures"))
+                           for i, (tb, c, tt, _) in enumerate(tests)])
+        parts.append(sums.select(F.inline(labels)))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
     return rows.withColumn("passed", F.col("failures") == 0)
 
 

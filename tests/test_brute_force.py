@@ -101,3 +101,10 @@ def test_secured_scorecard_is_a_subset_of_the_plain_one(spark, sf001, email):
     for r in secured:
         p = plain[(r.consultant_name, r.team)]
         assert (r.income, r.target_income, r.placements) == (p.income, p.target_income, p.placements)
+
+
+def test_schema_tests_equal_each_test_run_alone(spark, sf001):
+    w = Warehouse.open(spark, sf001)
+    combined = {(r.table_name, r.column_name, r.test): r.failures for r in quality.run_declared_tests(w).collect()}
+    alone = {(t, c, k): failing.count() for t, c, k, failing, _ in quality.declared_tests(w)}
+    assert combined == alone
