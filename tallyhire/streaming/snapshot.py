@@ -13,6 +13,8 @@ batches) and merge each batch into a bucketed table:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 from tallyhire.operators.events import MILESTONES
 from tallyhire.operators.keys import remap_merged_ids
 from tallyhire.plans.staging import candidate_merges
+from tallyhire.sources.workspace import materialize
 from tallyhire.streaming.buckets import BUCKET, BucketedTable
 
 # Declared schema of the raw status log, for reading it as a stream.
@@ -83,9 +86,20 @@ def snapshot_table(spark: SparkSession, root: str) -> BucketedTable:
     return BucketedTable(spark, root, SNAPSHOT_SCHEMA)
 
 
-def merge_status_batch(table: BucketedTable, batch_id: int, raw_batch: DataFrame, candidates: DataFrame) -> bool:
-    """Merge one batch of raw status rows into the stored snapshot (idempotent per batch id)."""
-    partials = _with_app_bucket(_snapshot_partials(_events(raw_batch, candidate_merges(candidates))))
+def stored_merges(candidates: DataFrame, folder: str) -> DataFrame:
+    """The merged-candidate map written once, so every batch reads this small table instead of
+    scanning the whole candidate table again."""
+    return materialize(candidate_merges(candidates), folder)
+
+
+def merge_status_batch(table: BucketedTable, batch_id: int, raw_batch: DataFrame, candidates: DataFrame,
+                       merges: DataFrame | None = None) -> bool:
+    """Merge one batch of raw status rows into the stored snapshot (idempotent per batch id).
+
+    `merges` (duplicate id -> survivor) may be given precomputed; otherwise it is derived
+    from `candidates`."""
+    m = candidate_merges(candidates) if merges is None else merges
+    partials = _with_app_bucket(_snapshot_partials(_events(raw_batch, m)))
     return table.merge(batch_id, partials, _combine_snapshots)
 
 
@@ -104,11 +118,12 @@ def run_snapshot_stream(spark: SparkSession, landing_path: str, candidates: Data
     double-counts rows.
     """
     table = snapshot_table(spark, table_root)
+    merges = stored_merges(candidates, f"{table_root}/_merges/{uuid.uuid4().hex}")
     stream = (spark.readStream.schema(STATUS_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_path))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_status_batch(table, batch_id, batch, candidates)
+        merge_status_batch(table, batch_id, batch, candidates, merges)
 
     query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
     try:
