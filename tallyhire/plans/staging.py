@@ -89,7 +89,7 @@ def stage_job_orders(job_orders: DataFrame) -> DataFrame:
         "discipline",
         "work_arrangement",
         "owning_office",
-        F.col("date_created").alias("created_at"),
+        F.col("date_created").cast("timestamp_ntz").alias("created_at"),
         F.col("start_date").alias("expected_start_date"),
     )
 
@@ -106,7 +106,7 @@ def stage_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.filter(F.col("merged_into_id").isNull()).select(
         "candidate_id",
         can_relocate_flag(F.col("can_relocate")).alias("can_relocate"),
-        F.col("date_created").alias("created_at"),
+        F.col("date_created").cast("timestamp_ntz").alias("created_at"),
     )
 
 
@@ -127,10 +127,10 @@ def stage_status_history(history: DataFrame, candidates: DataFrame) -> DataFrame
         F.col("candidate_joborder_status_history_id").alias("status_history_id"),
         "candidate_id",
         "joborder_id",
-        F.col("date").alias("event_at"),
+        F.col("date").cast("timestamp_ntz").alias("event_at"),
         F.col("status_from").alias("status_from_code"),
         F.col("status_to").alias("status_to_code"),
-        F.col("date_modified").alias("modified_at"),
+        F.col("date_modified").cast("timestamp_ntz").alias("modified_at"),
     )
     # The merge map is a small slice of the candidates; broadcasting it (after a size check)
     # keeps the largest table from being shuffled just to remap a few ids.
@@ -166,7 +166,7 @@ def stage_companies(companies: DataFrame) -> DataFrame:
         F.col("city").alias("client_city"),
         F.col("country").alias("client_country"),
         F.col("owner").alias("owner_user_id"),
-        F.col("date_created").alias("created_at"),
+        F.col("date_created").cast("timestamp_ntz").alias("created_at"),
         F.col("industry").alias("client_industry"),
         F.col("sub_sector").alias("client_sub_sector"),
     )
