@@ -298,10 +298,10 @@ def induce_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
                 seen.clear()
         yield folded()
 
-    def merge_group(key, group: pd.DataFrame) -> pd.DataFrame:
+    def merge_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [key[0]], "template": [_merged(group["template"])]})
 
-    def finish(key, group: pd.DataFrame) -> pd.DataFrame:
+    def finish(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps(induce(Slot.unpacked(json.loads(_merged(group["template"])))))]})
 
     parts = pages.select("host", F.col(html_col)).mapInArrow(fold, "host string, part int, template string")
