@@ -33,7 +33,7 @@ from tallyhire.sources.workspace import materialize, new_run_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
-LEADERS = 3
+LEADERS = 2
 KNOWN_WORDS = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
