@@ -35,6 +35,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
 LEADERS = 2
 KNOWN_WORDS = 1_000_000
+#: Keys of 16 bytes that may be sent to all executors.
+SENT_KEYS = 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -219,6 +221,8 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     pairs = materialize(leader_pairs(members), new_run_dir(spark, "pairs"))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if involved.count() <= SENT_KEYS:  # else the join shuffles all texts to find those of the pairs
+        involved = F.broadcast(involved)
     texts = (rows.select("id", text_key(F.col("text")).alias("node"), "text").join(involved, "node", "left_semi")
              .dropDuplicates(["node"]).select("node", "text"))
     labels = connected(materialize(verified(pairs, texts), new_run_dir(spark, "links")))
