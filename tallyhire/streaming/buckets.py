@@ -2,7 +2,8 @@
 
 Each commit rewrites only the buckets a batch touches, into a new folder, and
 then appends one log file naming them: the log append is the commit point.
-Readers take each bucket's latest committed folder, so a stop mid-merge
+Commits are numbered, and readers take each bucket's folder of the highest number,
+whatever order batch ids arrive in, so a stop mid-merge
 leaves the previous state readable and the batch can simply be applied again.
 A batch id already in the log is skipped, which makes re-applying a batch a
 no-op.  Nothing is deleted; superseded folders remain for audit.
@@ -20,12 +21,18 @@ from pyspark.sql import types as T
 
 BUCKET = "_bucket"
 LOG_SCHEMA = T.StructType([
+    T.StructField("commit", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("bucket", T.LongType()),
     T.StructField("path", T.StringType()),
 ])
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _write_file_atomically(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a small file through the cluster's file system: a hidden temporary name first,
     then a rename, so readers (which skip names starting with '.') never see half a file."""
@@ -50,7 +57,8 @@ class BucketedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema  # data columns, without the bucket column
-        self._manifest: dict[int, tuple[int, str]] | None = None  # bucket -> (batch id, folder)
+        self._manifest: dict[int, tuple[int, str]] | None = None  # bucket -> (commit number, folder)
+        self._commits = 0
         self._committed: set[int] | None = None
 
     # ------------------------------------------------------------ log
@@ -58,27 +66,28 @@ class BucketedTable:
         """Read the commit log once; afterwards this writer keeps it up to date in memory."""
         if self._manifest is not None:
             return
-        self._manifest, self._committed = {}, set()
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log").collect()
-        except Exception:
-            rows = []
-        for batch_id, bucket, path in rows:
-            self._committed.add(batch_id)
-            if path and (bucket not in self._manifest or self._manifest[bucket][0] <= batch_id):
-                self._manifest[bucket] = (batch_id, path)
+        manifest, committed, commits = {}, set(), 0
+        if _exists(self.spark, f"{self.root}/_log"):
+            for commit, batch_id, bucket, path in self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log").collect():
+                committed.add(batch_id)
+                commits = max(commits, commit)
+                if path and (bucket not in manifest or manifest[bucket][0] < commit):
+                    manifest[bucket] = (commit, path)
+        self._manifest, self._committed, self._commits = manifest, committed, commits
 
     def committed_batches(self) -> set[int]:
         self._load()
         return self._committed
 
     def _append_log(self, batch_id: int, entries: list[tuple[int, str]]) -> None:
-        rows = [(batch_id, b, p) for b, p in entries] or [(batch_id, -1, "")]
-        text = "".join(json.dumps({"batch_id": i, "bucket": b, "path": p}) + "\n" for i, b, p in rows)
+        commit = self._commits + 1
+        text = "".join(json.dumps({"commit": commit, "batch_id": batch_id, "bucket": b, "path": p}) + "\n"
+                       for b, p in entries or [(-1, "")])
         _write_file_atomically(self.spark, f"{self.root}/_log", f"batch-{batch_id}-{uuid.uuid4().hex[:8]}.json", text)
+        self._commits = commit
         self._committed.add(batch_id)
         for b, p in entries:
-            self._manifest[b] = (batch_id, p)
+            self._manifest[b] = (commit, p)
 
     # ------------------------------------------------------------ read / merge
     def _scan(self, buckets: list[int] | None) -> DataFrame | None:

@@ -154,7 +154,10 @@ def _month_bucket(df: DataFrame) -> DataFrame:
 def merge_daily_counts(events_table: BucketedTable, counts_table: BucketedTable, batch_id: int,
                        raw_batch: DataFrame) -> bool:
     """Add one batch of raw status rows: distinct changes per event month, then that month's
-    per-day counts are recomputed.  Late rows update their own (earlier) days."""
+    per-day counts are recomputed.  Late rows update their own (earlier) days.
+
+    The counts follow from the stored changes, so a batch whose changes were committed
+    before a stop gets its counts when it is applied again."""
     incoming = _month_bucket(raw_batch.select(
         F.col("candidate_joborder_status_history_id").alias("status_history_id"),
         F.to_date("date").alias("event_date"), F.col("status_to").alias("status_to_code")))
@@ -162,7 +165,8 @@ def merge_daily_counts(events_table: BucketedTable, counts_table: BucketedTable,
     def combine(current: DataFrame, new: DataFrame) -> DataFrame:
         return current.unionByName(new).dropDuplicates(["status_history_id"])
 
-    if not events_table.merge(batch_id, incoming, combine):
+    events_table.merge(batch_id, incoming, combine)
+    if batch_id in counts_table.committed_batches():
         return False
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     month_rows = events_table.read_with_bucket(touched)

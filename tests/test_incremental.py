@@ -61,3 +61,34 @@ def test_daily_counts_count_repeats_once(spark, tmp_path):
     S.merge_daily_counts(events, counts, 2, b2)
     got = [(r.event_date, r.status_to_code, r.changes) for r in counts.read().collect()]
     assert got == [(dt.date(2025, 1, 2), 400, 2)]
+
+
+def _counts_tables(spark, root):
+    return (S.BucketedTable(spark, f"{root}/events", S.EVENTS_SCHEMA), S.BucketedTable(spark, f"{root}/counts", S.COUNTS_SCHEMA))
+
+
+def test_counts_survive_a_stop_between_the_two_commits(spark, tmp_path, monkeypatch):
+    batch = spark.createDataFrame([(1, 1, 1, T(2025, 1, 2, 9), 0, 400, T(2025, 1, 2, 9))], LOG)
+    events, counts = _counts_tables(spark, tmp_path)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(counts, "merge", stop)
+    try:
+        S.merge_daily_counts(events, counts, 1, batch)
+    except KeyboardInterrupt:
+        pass
+    events, counts = _counts_tables(spark, tmp_path)
+    assert events.committed_batches() == {1} and counts.committed_batches() == set()
+    assert S.merge_daily_counts(events, counts, 1, batch)
+    assert not S.merge_daily_counts(events, counts, 1, batch)
+    assert [tuple(r) for r in counts.read().collect()] == [(dt.date(2025, 1, 2), 400, 1)]
+
+
+def test_batches_out_of_order_survive_reopening(spark, tmp_path):
+    rows = [spark.createDataFrame([(i, i, 1, T(2025, 1, 2, 9), 0, 400, T(2025, 1, 2, 9))], LOG) for i in (1, 2)]
+    for batch_id, batch in ((7, rows[0]), (3, rows[1])):
+        S.merge_daily_counts(*_counts_tables(spark, tmp_path), batch_id, batch)
+    _, counts = _counts_tables(spark, tmp_path)
+    assert [tuple(r) for r in counts.read().collect()] == [(dt.date(2025, 1, 2), 400, 2)]

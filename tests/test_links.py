@@ -18,7 +18,7 @@ def test_merge_chains(spark):
     got = _walk(spark, edges, stop_at_missing_parent=False)
     assert got[1] == (3, 2) and got[2] == (3, 1)
     assert got[4] == (None, 2) and got[5] == (None, 2)
-    assert got[6] == (None, 3) and got[7] == (None, 2)
+    assert got[6] == (None, 2) and got[7] == (None, 2)
     assert got[9] == (100, 1)
 
 
@@ -30,3 +30,11 @@ def test_management_lines_stop_at_the_last_existing_user(spark):
     assert got[1] == (1, 0) and got[2] == (1, 1) and got[3] == (1, 2)
     assert got[4] == (4, 0)
     assert got[5][0] is None
+
+
+def test_long_chains_and_loops_need_few_rounds(spark):
+    # 0 -> 1 -> ... -> 300 ends; 1000 -> 1001 -> ... -> 1020 -> 1010 runs into a loop of 11
+    edges = [(i, i + 1) for i in range(300)] + [(300, None)] + [(i, i + 1) for i in range(1000, 1020)] + [(1020, 1010)]
+    got = _walk(spark, edges, stop_at_missing_parent=False)
+    assert all(got[i] == (300, 300 - i) for i in range(300))
+    assert all(got[i] == (None, 11) for i in range(1000, 1021))
