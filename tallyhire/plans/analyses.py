@@ -7,6 +7,7 @@ business uses.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -262,44 +263,64 @@ def attainment_distribution(spark: SparkSession, source_dir: str,
 
 # ------------------------------------------------------------------ planning
 
-# Monthly seasonality of income, January to December.
-SEASONALITY = (1.25, 1.15, 1.10, 1.00, 1.00, 1.05, 0.95, 0.75, 1.20, 1.10, 1.00, 0.70)
-# Tenure ramp: share of full output below 6 months, below 12 months, and from 12 months.
-RAMP = ((6, 0.30), (12, 0.70))
-RAMP_LAG_MONTHS = 3
-MANAGER_OUTPUT = 0.70
-TARGET_GROWTH = 0.05
+@dataclass(frozen=True)
+class TargetProfile:
+    """How a plan spreads an annual base over consultants and months."""
+    season: tuple[float, ...]                # weight of each calendar month
+    ramp: tuple[tuple[int, float], ...]      # (months of tenure, share of full output below that)
+    manager_share: float
+    yearly_growth: float
+
+
+def observed_profile(w: Warehouse, steps: tuple[int, ...] = (6, 12, 18)) -> TargetProfile:
+    """The profile that the stored targets follow, from averages per month, tenure, role and fiscal year."""
+    people = w.dim_consultant.select("consultantkey", "start_date", "is_manager")
+    month = date_from_key(F.col("datekey"))
+    t = w.fact_target.where("datekey > 0 and targetnfigbp > 0").join(people, "consultantkey").select(
+        F.month(month).alias("month"), fiscal_year_number(month).alias("fy"), "is_manager",
+        F.months_between(month, F.col("start_date")).alias("tenure"), F.col("targetnfigbp").cast("double").alias("target"))
+    full = (F.col("tenure") >= steps[-1]) & ~F.col("is_manager")
+    mean = lambda rows, *keys: {r[0]: r[1] for r in rows.groupBy(*keys).agg(F.avg("target")).collect()}
+    by_month, by_year = mean(t.where(full), "month"), mean(t.where(full), "fy")
+    usual = sum(by_month.values()) / len(by_month) if by_month else 1.0
+    band = F.lit(None).cast("int")
+    for step in reversed(steps):
+        band = F.when(F.col("tenure") < step, F.lit(step)).otherwise(band)
+    by_tenure = mean(t.where("not is_manager").withColumn("band", band), "band")
+    managers = mean(t.where(F.col("is_manager") & (F.col("tenure") >= steps[-1])), "is_manager").get(True, usual)
+    years = sorted(by_year)[1:-1]  # the first and the last year may be cut
+    growth = (by_year[years[-1]] / by_year[years[0]]) ** (1 / (years[-1] - years[0])) - 1 if len(years) > 1 else 0.0
+    return TargetProfile(tuple(by_month.get(m, usual) / usual for m in range(1, 13)),
+                         tuple((s, by_tenure.get(s, usual) / usual) for s in steps), managers / usual, growth)
 
 
 def phase_targets(spark: SparkSession, source_dir: str, annual_base_gbp: float = 150_000.0,
                   first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2026, 10, 1),
-                  base_fiscal_year: int = 2022) -> DataFrame:
+                  profile: TargetProfile | None = None) -> DataFrame:
     """Plan consultant-month income targets.
 
-    target = annual base x ramp(tenure - lag) x manager discount x growth^(FY - base FY)
-             x seasonality(month) / (12 x mean seasonality), rounded to the nearest 50.
+    A month's target is a twelfth of the annual base, weighted by season, tenure, role and
+    the years since the plan's first fiscal year, to the nearest 50.  Without a profile, the
+    one that the stored targets follow is used.
     One row per user with a team and each month employed inside [first, last].
     """
     w = Warehouse.open(spark, source_dir)
-    c = w.dim_consultant.filter((F.col("consultantkey") != -1) & F.col("team").isNotNull() &
-                                (F.col("team") != "Unknown"))
-    lo = F.greatest(F.trunc("start_date", "month"), F.lit(first))
-    hi = F.least(F.trunc(F.coalesce(F.col("leave_date"), F.lit(last)), "month"), F.lit(last))
-    months = c.filter(lo <= hi).select(
-        "consultantkey", "start_date", "is_manager",
-        F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("target_month"))
-    mid = F.date_add("target_month", 14)
-    tenure = (F.months_between(mid, F.col("start_date"), False)) - F.lit(RAMP_LAG_MONTHS)
-    ramp = F.when(tenure < RAMP[0][0], RAMP[0][1]).when(tenure < RAMP[1][0], RAMP[1][1]).otherwise(1.0)
-    season = F.element_at(F.array(*[F.lit(s) for s in SEASONALITY]), F.month("target_month"))
-    mean = sum(SEASONALITY) / 12
-    fy = fiscal_year_number(F.col("target_month"))
-    growth = F.pow(F.lit(1 + TARGET_GROWTH), fy - F.lit(base_fiscal_year))
-    manager = F.when(F.col("is_manager"), F.lit(MANAGER_OUTPUT)).otherwise(F.lit(1.0))
-    raw = F.lit(annual_base_gbp) * ramp * manager * growth * season / F.lit(mean * 12)
-    return months.select(
-        F.col("consultantkey").alias("user_id"), "target_month",
-        (F.round(raw / 50) * 50).cast("decimal(18,2)").alias("target_nfi_gbp"))
+    profile = profile or observed_profile(w)
+    staff = w.dim_consultant.filter((F.col("consultantkey") != -1) & (F.coalesce("team", F.lit("Unknown")) != "Unknown"))
+    begin = F.greatest(F.trunc("start_date", "month"), F.lit(first))
+    end = F.least(F.trunc(F.coalesce(F.col("leave_date"), F.lit(last)), "month"), F.lit(last))
+    months = staff.filter(begin <= end).select(
+        "consultantkey", "start_date", "is_manager", F.explode(F.sequence(begin, end, F.expr("INTERVAL 1 MONTH"))).alias("target_month"))
+    tenure = F.months_between("target_month", F.col("start_date"), False)
+    output = F.lit(1.0)
+    for below, share in sorted(profile.ramp, reverse=True):
+        output = F.when(tenure < below, F.lit(share)).otherwise(output)
+    years = fiscal_year_number(F.col("target_month")) - fiscal_year_number(F.lit(first))
+    weight = (F.element_at(F.array(*map(F.lit, profile.season)), F.month("target_month")) * output
+              * F.when(F.col("is_manager"), F.lit(profile.manager_share)).otherwise(F.lit(1.0))
+              * F.pow(F.lit(1 + profile.yearly_growth), years))
+    return months.select(F.col("consultantkey").alias("user_id"), "target_month",
+                         (F.round(F.lit(annual_base_gbp / 12) * weight / 50) * 50).cast("decimal(18,2)").alias("target_nfi_gbp"))
 
 
 # ------------------------------------------------------------------ access
@@ -364,11 +385,14 @@ def reporting_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ sketches
 
-def approx_distinct_candidates_by_client(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct candidates per client (mergeable partial sketches)."""
+def approx_distinct_candidates_by_client(spark: SparkSession, source_dir: str, log2_buckets: int = 14) -> DataFrame:
+    """Estimate of distinct candidates per client from sketches that stay small for small clients.
+
+    The relative standard error is about 1 / sqrt(2 ** log2_buckets), under 1% by default.
+    """
     w = Warehouse.open(spark, source_dir)
     return w.fact_application.groupBy("clientkey").agg(
-        F.approx_count_distinct("candidate_id", rsd).cast("bigint").alias("distinct_candidates"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("candidate_id", log2_buckets)).cast("bigint").alias("distinct_candidates"))
 
 
 def approx_days_to_fill_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -36,6 +36,7 @@ MEASURES = {
     "Avg Days to Offer": ("fact_application", Agg("avg_days_to_offer", "avg", "daystooffer")),
     "Avg Days to Placed": ("fact_application", Agg("avg_days_to_placed", "avg", "daystoplaced")),
     "Income": ("fact_fee_transaction", Agg("income", "money", "netamountgbp")),
+    "Income (attributed)": ("fact_fee_transaction", Agg("income_attributed", "money", "netamountgbp")),
     "Placements": ("fact_placement", Agg("placements", "count")),
     "Fall-offs": ("fact_placement", Agg("fall_offs", "sum", "isfalloff")),
     "Booked Fee": ("fact_placement", Agg("booked_fee", "money", "bookedfeegbp")),
@@ -45,6 +46,12 @@ MEASURES = {
     "Avg Days in Stage": ("fact_application_line", Agg("avg_days_in_stage", "avg", "daysinpreviousstage")),
 }
 
+# Measures that go by another key than their fact's active one: the inactive role they use.
+MEASURE_ROLES = {
+    "Income (attributed)": "original_invoice_date",
+    "Avg Days in Stage": "stage_from",
+}
+
 # Ratio measures: name -> (numerator measure, denominator measure).
 RATIOS = {
     "CV to Interview %": ("Reached Interview", "CVs Sent"),

@@ -299,11 +299,9 @@ def top_clients(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     ], ["clientkey"])
     top = aligned.filter(F.col("income").isNotNull()).orderBy(F.desc("income"), F.asc("clientkey")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("income"), F.asc("clientkey"))).cast("int"))
-    names = w.dim_client.select(F.col("clientkey").alias("_ck"), "client_name")
     # The client dimension grows with the data; the n ranked rows are what gets broadcast.
-    named = names.join(F.broadcast(ranked), names["_ck"] == ranked["clientkey"], "right")
-    out = named
-    return out.select("rank", "clientkey", "client_name", "income", "placements").orderBy("rank")
+    names = w.dim_client.join(F.broadcast(ranked.select("clientkey")), "clientkey", "left_semi").select("clientkey", "client_name")
+    return ranked.join(F.broadcast(names), "clientkey", "left").select("rank", "clientkey", "client_name", "income", "placements").orderBy("rank")
 
 
 def placement_detail(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ Attributes are named 'dimension.column' (for example 'date.fiscal_year',
 optionally reduced by row-level security, aggregated by key and then by the
 related labels, and the facts are aligned on the labels without joining them
 to each other.  A fact unrelated to some grouping attribute (targets by
-industry, say) repeats its value on every row of the related labels.
+industry, say) repeats its value on every row of the related labels; where no fact is
+related to all attributes, the labels come from the dimensions.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhire.operators.combine import Agg, finish
-from tallyhire.plans.measures import MEASURES, RATIOS, ratio_column
+from tallyhire.plans.measures import MEASURE_ROLES, MEASURES, RATIOS, ratio_column
 from tallyhire.plans.security import secure_fact, visible_consultants
 from tallyhire.plans.warehouse import Warehouse
 
@@ -100,7 +101,21 @@ def members_with_data(w: Warehouse, attrs: Sequence[str], measure: str = "CVs Se
 
 def _measure_column(measure: str) -> str:
     """Output column of a measure: 'Income vs Target %' -> 'income_vs_target_pct'."""
-    return measure.lower().replace("%", "pct").replace("-", "_").replace(" ", "_")
+    plain = measure.lower().replace("(", "").replace(")", "")
+    return plain.replace("%", "pct").replace("-", "_").replace(" ", "_")
+
+
+def _label_members(w: Warehouse, by: Sequence[str], filters: Mapping[str, object]) -> DataFrame:
+    """All combinations of the labels that the filters leave in each attribute's dimension."""
+    out = None
+    for dim in dict.fromkeys(_split(a)[0] for a in by):
+        members = getattr(w, DIMENSIONS[dim][0])
+        for attr, spec in filters.items():
+            if _split(attr)[0] == dim:
+                members = members.where(_filter_values(F.col(_split(attr)[1]), spec))
+        own = members.select(*[F.col(_split(a)[1]).alias(_label(a)) for a in by if _split(a)[0] == dim]).distinct()
+        out = own if out is None else out.crossJoin(own)
+    return out
 
 
 def star_measures(w: Warehouse, measures: Sequence[str], by: Sequence[str] = (),
@@ -109,7 +124,8 @@ def star_measures(w: Warehouse, measures: Sequence[str], by: Sequence[str] = (),
     """Evaluate named measures (base or ratio) grouped by dimension attributes.
 
     filters: {'dimension.column': [values]} or {'dimension.column': ('between', lo, hi)}.
-    roles: {fact: inactive role} switches that fact to an inactive relationship.
+    roles: {fact: inactive role} switches that fact to an inactive relationship; measures
+    with a role of their own keep it.
     email: apply team-based row-level security for that user.
     """
     filters = dict(filters or {})
@@ -121,10 +137,10 @@ def star_measures(w: Warehouse, measures: Sequence[str], by: Sequence[str] = (),
                 raise ValueError(f"unknown measure {name!r}")
             if name not in base:
                 base.append(name)
-    by_fact: dict[str, list[Agg]] = {}
+    by_fact: dict[tuple[str, str | None], list[Agg]] = {}
     for name in base:
         fact, agg = MEASURES[name]
-        by_fact.setdefault(fact, []).append(agg)
+        by_fact.setdefault((fact, MEASURE_ROLES.get(name, roles.get(fact))), []).append(agg)
 
     labels = [_label(a) for a in by]
     visible = None
@@ -132,12 +148,12 @@ def star_measures(w: Warehouse, measures: Sequence[str], by: Sequence[str] = (),
         visible = visible_consultants(w.dim_consultant, w.sec_user_team, email)
 
     parts: list[tuple[DataFrame, list[Agg], list[str]]] = []
-    for fact_name, aggs in by_fact.items():
+    for (fact_name, role), aggs in by_fact.items():
         rel = dict(RELATIONSHIPS[fact_name])
-        if fact_name in roles:
-            dim, key = INACTIVE_ROLES[fact_name][roles[fact_name]]
+        if role is not None:
+            dim, key = INACTIVE_ROLES[fact_name][role]
             rel[dim] = key
-        fact = filtered_fact(w, fact_name, filters, role=roles.get(fact_name))
+        fact = filtered_fact(w, fact_name, filters, role=role)
         if visible is not None:
             fact = secure_fact(fact, visible)
         related = [a for a in by if _split(a)[0] in rel]
@@ -153,6 +169,9 @@ def star_measures(w: Warehouse, measures: Sequence[str], by: Sequence[str] = (),
         grouped = partial.groupBy(*rel_labels).agg(*[c for a in aggs for c in a.merge()])
         parts.append((grouped, aggs, rel_labels))
 
+    only_members = all(len(r) != len(labels) for _, _, r in parts)
+    if only_members:
+        parts.append((_label_members(w, by, filters), [], labels))
     union = None
     for df, _, rel_labels in parts:
         df = df.withColumn("_complete", F.lit(len(rel_labels) == len(labels)))
@@ -176,6 +195,9 @@ def star_measures(w: Warehouse, measures: Sequence[str], by: Sequence[str] = (),
                 if a.kind == "avg" else [F.max(a.name).alias(a.name)])])
     else:
         merged = union.groupBy(*labels).agg(*[c for a in all_aggs for c in a.merge()])
+    if only_members:  # leave out members without any value
+        values = [F.col(f"{a.name}__n" if a.kind == "avg" else a.name) for a in all_aggs]
+        merged = merged.where(F.greatest(*[v.isNotNull() for v in values], F.lit(False)))
     out = finish(merged, labels, all_aggs)
     short = [_split(a)[1] for a in by]
     names = [c if short.count(c) == 1 else _label(a) for c, a in zip(short, by)]

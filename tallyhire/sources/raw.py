@@ -6,10 +6,12 @@ Reading is lazy; Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhire.sources.workspace import path_exists
 
 # The raw sources of the warehouse: CRM, finance, access list, downloaded payloads, reference lists.
 SOURCE_TABLES = (
@@ -37,14 +39,8 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def source_exists(spark: SparkSession, source_dir: str, name: str) -> bool:
-    """Whether a source dataset is present (works for local and Hadoop file systems)."""
-    path = source_path(source_dir, name)
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a source dataset is present, as the session's file system sees it."""
+    return path_exists(spark, source_path(source_dir, name))
 
 
 class Sources(Mapping):
@@ -94,6 +90,13 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_text(spark: SparkSession, path: str) -> DataFrame:
-    """Downloaded JSON files as one unparsed row per file: (filename, content)."""
-    return spark.read.text(path, wholetext=True).select(
-        "_metadata.file_name", "value").withColumnsRenamed({"file_name": "filename", "value": "content"})
+    """Downloaded JSON files as one unparsed row per file: (filename, content, fetched_at).
+
+    `path` may be a folder with subfolders; file names are relative to it, as in
+    'fx/rates_2025-01.json'.  `fetched_at` is the file's modification time.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    root = path.split("://")[-1].split("*")[0].rstrip("/") + "/"
+    below = F.substring_index(F.url_decode("_metadata.file_path"), root, -1)
+    return files.select(below.alias("filename"), F.col("value").alias("content"),
+                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"))

@@ -7,6 +7,7 @@ a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -32,6 +33,18 @@ def workspace_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that the session resolves `path` to."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def stable_dir(spark: SparkSession, purpose: str, source_dir: str) -> str:
+    """The same path under the workspace root for every run over one source folder."""
+    name = hashlib.sha256(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{workspace_root(spark)}/tallyhire/{purpose}/{name}"
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A path no earlier run has used, under the workspace root."""
     return f"{workspace_root(spark)}/tallyhire/{purpose}/{uuid.uuid4().hex}"

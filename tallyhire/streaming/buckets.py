@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhire.sources.workspace import path_exists
+
 BUCKET = "_bucket"
 LOG_SCHEMA = T.StructType([
     T.StructField("commit", T.LongType()),
@@ -28,11 +30,6 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def _write_file_atomically(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a small file through the cluster's file system: a hidden temporary name first,
     then a rename, so readers (which skip names starting with '.') never see half a file."""
@@ -67,7 +64,7 @@ class BucketedTable:
         if self._manifest is not None:
             return
         manifest, committed, commits = {}, set(), 0
-        if _exists(self.spark, f"{self.root}/_log"):
+        if path_exists(self.spark, f"{self.root}/_log"):
             for commit, batch_id, bucket, path in self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log").collect():
                 committed.add(batch_id)
                 commits = max(commits, commit)

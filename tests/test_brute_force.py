@@ -48,27 +48,19 @@ def test_gate_counts_equal_each_check(spark, sf001):
 
 
 def test_phase_targets_match_the_plan_formula(spark, sf001):
-    got = analyses.phase_targets(spark, sf001).toPandas()
+    profile = analyses.TargetProfile(tuple(0.6 + 0.1 * m for m in range(12)), ((3, 0.25), (9, 0.5)), 0.8, 0.1)  # made up
+    got = analyses.phase_targets(spark, sf001, 120_000.0, profile=profile).toPandas()
     users = Warehouse.open(spark, sf001).dim_consultant.toPandas()
-    season = analyses.SEASONALITY
-    mean = sum(season) / 12
     expected = {}
     for u in users.itertuples():
         if u.consultantkey == -1 or u.team is None or u.team == "Unknown":
             continue
-        first, last = dt.date(2023, 1, 1), dt.date(2026, 10, 1)
-        lo = max(u.start_date.replace(day=1), first)
-        hi = min((u.leave_date or last).replace(day=1), last)
-        m = lo
-        while m <= hi:
-            mid = m + dt.timedelta(days=14)
-            tenure = ((mid.year - u.start_date.year) * 12 + (mid.month - u.start_date.month)
-                      + (mid.day - u.start_date.day) / 31.0) - analyses.RAMP_LAG_MONTHS
-            ramp = 0.30 if tenure < 6 else 0.70 if tenure < 12 else 1.0
-            fy = m.year if m.month >= 4 else m.year - 1
-            raw = (150_000.0 * ramp * (analyses.MANAGER_OUTPUT if u.is_manager else 1.0)
-                   * (1 + analyses.TARGET_GROWTH) ** (fy - 2022) * season[m.month - 1] / (mean * 12))
-            expected[(u.consultantkey, m)] = raw
+        m = max(u.start_date.replace(day=1), dt.date(2023, 1, 1))
+        while m <= min(u.leave_date or dt.date(2026, 10, 1), dt.date(2026, 10, 1)):
+            tenure = (m.year - u.start_date.year) * 12 + m.month - u.start_date.month + (m.day - u.start_date.day) / 31.0
+            share = 0.25 if tenure < 3 else 0.5 if tenure < 9 else 1.0
+            years = (m.year - (m.month < 4)) - 2022
+            expected[(u.consultantkey, m)] = 10_000 * profile.season[m.month - 1] * share * (0.8 if u.is_manager else 1) * 1.1**years
             m = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     assert len(got) == len(expected)
     for r in got.itertuples():

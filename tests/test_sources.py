@@ -1,8 +1,6 @@
 """Raw-file readers, landing and publishing on small made-up files."""
 
-from pyspark.sql import functions as F
-
-from tallyhire.plans.staging import bad_payloads
+from tallyhire.plans.staging import bad_payloads, stage_fx_rates
 from tallyhire.sources.landing import current_run, land_sources, publish, read_gold
 from tallyhire.sources.raw import Sources, read_csv_text, read_json_text
 
@@ -18,9 +16,12 @@ def test_csv_keeps_text_and_quoted_commas(spark, tmp_path):
 
 
 def test_whole_json_files_and_quarantine(spark, tmp_path):
-    (tmp_path / "good.json").write_text('{"rates": {"2025-01-02": {"EUR": 1.2}}}\n')
+    (tmp_path / "fx").mkdir()
+    (tmp_path / "fx" / "rates_2025-01.json").write_text('{"rates": {"2025-01-02": {"EUR": 1.2}}}\n')
     (tmp_path / "bad.json").write_text("<html>503</html>")  # made-up failed download
-    df = read_json_text(spark, str(tmp_path / "*.json")).withColumn("fetched_at", F.current_timestamp())
+    df = read_json_text(spark, str(tmp_path))
+    assert {r.filename for r in df.collect()} == {"fx/rates_2025-01.json", "bad.json"}
+    assert [r.currency_code for r in stage_fx_rates(df).collect()] == ["EUR"]
     assert {r.filename for r in bad_payloads(df).collect()} == {"bad.json"}
 
 

@@ -128,3 +128,15 @@ def test_unrelated_dimension_repeats_total(w):
     out = star_measures(w, ["Income", "Target Income"], ["industry.industry"]).collect()
     totals = {r.target_income for r in out}
     assert totals == {Decimal("31001.50")}
+
+
+def test_a_measure_of_one_fact_by_an_unrelated_dimension(w):
+    out = star_measures(w, ["Target Income"], ["industry.industry"]).collect()
+    assert len(out) > 1 and {r.target_income for r in out} == {Decimal("31001.50")}
+
+
+def test_measures_of_one_fact_go_by_their_own_dates(w):
+    rows = star_measures(w, ["Income", "Income (attributed)"], ["date.date"]).collect()
+    income = {r.date: (r.income, r.income_attributed) for r in rows}
+    assert sum(a or 0 for a, _ in income.values()) == sum(b or 0 for _, b in income.values())
+    assert any(a != b for a, b in income.values())
