@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tallyhire.llm.common import read_table
 
 #: Labelled texts that a model is fitted on, at most; a hash of the id picks them.
-LABELLED_DOCUMENTS = 12_000
+LABELLED_DOCUMENTS = 5_000
 THRESHOLD = 0.3
 
 BYTES_PER_CHARACTER = 3
@@ -107,9 +107,10 @@ def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     if not n_toxic or not n_ordinary:
         share = (n_toxic + 0.5) / (len(y) + 1) if len(y) else 0.0
         return ToxicityModel(b" " * 8, b" " * 8, curve=np.array([np.log(share / (1 - share)) if share else -30.0, 0, 0, 0]))
-    own = [{w for word in set(_words(t)) for w in _windows(word)} for t in texts]
+    # windows are made anew for each pass: kept for all texts, they would take far more memory than the texts
+    own = lambda: ({w for word in set(_words(t)) for w in _windows(word)} for t in texts)
     in_toxic, in_ordinary = Counter(), Counter()
-    for windows, label in zip(own, y):
+    for windows, label in zip(own(), y):
         (in_toxic if label else in_ordinary).update(windows)
 
     def distance(w: str) -> float:
@@ -122,11 +123,12 @@ def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     # what matters most comes last, where matches are cheapest
     marked = sorted((w for w, d in distances.items() if d > DISTINCTIVE), key=lambda w: (distances[w], w))
     usual = sorted(in_ordinary, key=lambda w: (-in_ordinary[w], w))[:ORDINARY_WINDOWS][::-1]
+    del distances, in_toxic, in_ordinary
     model = ToxicityModel(*(b"".join(map(_spell, ws)).rjust(8) for ws in (usual, marked)))
 
     seen: dict[str, tuple[int, int, int]] = {}
     pairs_toxic, pairs_ordinary = Counter(), Counter()
-    for windows, label in zip(own, y):
+    for windows, label in zip(own(), y):
         for w in windows:
             if w not in seen:
                 seen[w] = model.lengths(w)
