@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
 LEADERS = 2
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 #: Keys of 16 bytes that may be sent to all executors.
 SENT_KEYS = 2_000_000
 

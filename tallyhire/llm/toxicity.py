@@ -37,7 +37,7 @@ BEGINNING = 5
 ORDINARY_WINDOWS = 8_000
 #: How far a window's share of toxic texts must lie above chance to enter the toxic dictionary.
 DISTINCTIVE = 4.0
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 
 def _words(text: str | None) -> list[str]:
