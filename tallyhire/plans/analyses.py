@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhire.functions import date_from_key, fiscal_year_label, fiscal_year_number, to_money
@@ -17,6 +17,7 @@ from tallyhire.operators.combine import Agg, aggregate_by_labels
 from tallyhire.operators.links import follow_links
 from tallyhire.plans.measures import ratio_column
 from tallyhire.plans.warehouse import Warehouse
+from tallyhire.sources.raw import read_source, source_exists
 
 AS_OF = dt.date(2026, 10, 31)
 
@@ -198,16 +199,19 @@ def mature_fall_off(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF
 REBATE_BANDS = ((4, 100), (8, 50), (12, 25))
 
 
+def rebate_percent() -> Column:
+    """Share of the fee owed back for a hire who left after `weeksworked`."""
+    pct = F.lit(0)
+    for bound, rate in reversed(REBATE_BANDS):
+        pct = F.when(F.col("weeksworked") <= bound, F.lit(rate)).otherwise(pct)
+    return pct.cast("int")
+
+
 def expected_rebate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebate owed on each placement whose hire left inside the guarantee."""
     w = Warehouse.open(spark, source_dir)
     p = w.fact_placement.filter(F.col("isfalloff") == 1)
-    pct = None
-    for bound, rate in REBATE_BANDS:
-        cond = F.col("weeksworked") <= bound
-        pct = F.when(cond, F.lit(rate)) if pct is None else pct.when(cond, F.lit(rate))
-    pct = pct.otherwise(F.lit(0)).cast("int")
-    return p.select("placement_ref", "weeksworked", pct.alias("rebate_pct"), "bookedfeegbp").select(
+    return p.select("placement_ref", "weeksworked", rebate_percent().alias("rebate_pct"), "bookedfeegbp").select(
         "placement_ref", "weeksworked", "rebate_pct",
         to_money(F.col("bookedfeegbp") * F.col("rebate_pct") / F.lit(100)).alias("rebate_gbp"))
 
@@ -329,9 +333,10 @@ def expand_access(spark: SparkSession, source_dir: str, grants: DataFrame | None
     """Expand firm, region, office and team grants into one row per email and team.
 
     `grants` holds (email, scope, scope_value) with scope 'firm', 'region',
-    'office' or 'team'.  Without grants, they are derived from the CRM:
-    users without a team (executives) get the firm, everybody else their own team.
-    Firm grants include the 'Unknown' team of users without a team.
+    'office' or 'team'.  Without them, the folder's list of grants is used; without such a
+    list, users without a team (executives) get the firm and everybody else their own team.
+    Firm grants need no value and include the 'Unknown' team of users without a team.
+    Grants of a place or team that no longer exists give nothing.
     """
     w = Warehouse.open(spark, source_dir)
     users = w.stage_users
@@ -340,12 +345,15 @@ def expand_access(spark: SparkSession, source_dir: str, grants: DataFrame | None
         F.broadcast(offices), "office", "left")
     catalog = teams.select("team", "office", "region").unionByName(
         spark.createDataFrame([("Unknown", None, None)], "team string, office string, region string"))
+    if grants is None and source_exists(spark, source_dir, "sec_access_grants"):
+        grants = read_source(spark, source_dir, "sec_access_grants").select(F.col("user_email").alias("email"), "scope", "scope_value")
     if grants is None:
         grants = users.select(
             "email",
             F.when(F.col("team").isNull(), F.lit("firm")).otherwise(F.lit("team")).alias("scope"),
             F.when(F.col("team").isNull(), F.lit("all")).otherwise(F.col("team")).alias("scope_value"))
-    g = grants.select(F.lower("email").alias("email"), "scope", "scope_value")
+    value = F.when(F.col("scope") == "firm", F.lit("all")).otherwise(F.col("scope_value"))
+    g = grants.select(F.lower("email").alias("email"), "scope", value.alias("scope_value")).distinct()
     per_scope = []
     for scope, col in (("team", "team"), ("office", "office"), ("region", "region")):
         sg = g.filter(F.col("scope") == scope)
