@@ -19,15 +19,18 @@ from tallyhire.plans.warehouse import Warehouse
 
 # ------------------------------------------------------------------ CRM against finance
 
-def revenue_leakage(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, invoice_days: int = 7,
-                    credit_days: int = 21) -> DataFrame:
+def revenue_leakage(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Money lost between CRM and finance, one row per problem."""
+    return find_leakage(Warehouse.open(spark, source_dir), as_of)
+
+
+def find_leakage(w: Warehouse, as_of: dt.date = AS_OF, invoice_days: int = 7, credit_days: int = 21) -> DataFrame:
     """Problems between CRM and finance, one row each, with the local amount at stake.
 
     A placement is unknown to finance or to the CRM, has no invoice `invoice_days` after its
     start, is invoiced at another amount than its booked fee, or has no credit note
-    `credit_days` after a hire left who is owed for under the guarantee.
+    `credit_days` after a hire left inside the guarantee.
     """
-    w = Warehouse.open(spark, source_dir)
     pair = ["candidate_id", "joborder_id"]
     placed = w.fact_application.where("isplaced = 1").select(*pair)
     unknown = placed.join(w.fact_placement.select(*pair), pair, "left_anti").select(

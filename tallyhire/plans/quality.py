@@ -212,6 +212,11 @@ def declared_tests(w: Warehouse) -> list[tuple[str, str, str, DataFrame, object]
                   None))
 
     # staged
+    for name, key, present in (("stage_users", "user_id", ("first_name", "last_name", "email", "start_date")),
+                               ("stage_companies", "company_id", ("client_name", "created_at"))):
+        unique(name, getattr(w, name), [key])
+        for c in (key, *present):
+            not_null(name, getattr(w, name), c)
     unique("stage_job_orders", w.stage_job_orders, ["joborder_id"])
     not_null("stage_job_orders", w.stage_job_orders, "joborder_id")
     accepted("stage_job_orders", w.stage_job_orders, "job_status", ["Active", "Full", "Closed", "OnHold"])
@@ -259,7 +264,7 @@ def declared_tests(w: Warehouse) -> list[tuple[str, str, str, DataFrame, object]
     dims = {
         "vacancykey": ("dim_vacancy", w.dim_vacancy), "industrykey": ("dim_industry", w.dim_industry),
         "disciplinekey": ("dim_discipline", w.dim_discipline), "consultantkey": ("dim_consultant", w.dim_consultant),
-        "officekey": ("dim_office", w.dim_office),
+        "officekey": ("dim_office", w.dim_office), "clientkey": ("dim_client", w.dim_client),
     }
     for fact in ("fact_application", "fact_application_line", "fact_placement", "fact_fee_transaction"):
         df = getattr(w, fact)

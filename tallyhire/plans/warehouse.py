@@ -14,7 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhire.plans import dimensions as D
 from tallyhire.plans import facts as X
@@ -311,11 +310,3 @@ class Warehouse:
     @cached_property
     def fact_target(self) -> DataFrame:
         return X.fact_target(self.stage_targets, self.stage_users, self.dim_office)
-
-
-def published(df: DataFrame, name: str) -> DataFrame:
-    return df.select(*PUBLISHED_COLUMNS[name])
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.lit(1)).count()
