@@ -8,10 +8,11 @@ the texts' probability Jaccard similarity.  Slots are cut into bands; texts that
 a band are candidates, and candidates are verified by the Jaccard similarity of their
 shingle sets.
 
-Equal texts are one node from the start.  Within a band's bucket, texts are not paired
-with each other but with a few leaders: those that share the most buckets with others,
-and so lie in the middle of their group.  A link is lost only if a text shares no bucket with any
-leader that is like it; classes are the connected components of the verified links.
+Equal texts are one node from the start.  Within a band's bucket, texts are first paired
+with a few leaders: those that share the most buckets with others, and so lie in the middle
+of their group.  That joins most of a group with few comparisons.  Then all texts of a bucket
+that are still in different components are compared with each other, so a link is lost only
+if its texts share no bucket.  Classes are the connected components of the verified links.
 
 Texts without words are never duplicates.  Ids may be null or repeat: classes are made of
 texts, and each row gets its text's class.  An empty table gives an empty result.
@@ -37,6 +38,9 @@ LEADERS = 2
 KNOWN_WORDS = 500_000
 #: Keys of 16 bytes that may be sent to all executors.
 SENT_KEYS = 2_000_000
+#: Shingles on each side of a comparison of many texts with many; larger buckets are compared in parts.
+PART_SHINGLES = 500_000
+SKETCH_BITS = 4096
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -158,28 +162,88 @@ def leader_pairs(members: DataFrame, leaders: int = LEADERS) -> DataFrame:
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
 
 
-def verified(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Those `pairs` whose texts' shingle sets have at least this Jaccard similarity.
-
-    `texts` has `node` and `text`, a row for each node of `pairs`.
-    """
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """`node` and `set`, the text's shingles as sorted 32-bit numbers, from rows of `node` and `text`."""
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([np.unique(shingles([t])[0].astype(np.uint32)).tobytes() for t in batch], dtype=object)
 
+    return texts.select("node", packed("text").alias("set"))
+
+
+def verified(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Those `pairs` whose texts' shingle sets have at least this Jaccard similarity.
+
+    `sets` has `node` and `set`, a row for each node of `pairs`.
+    """
     @F.pandas_udf("boolean")
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in batches:
             yield pd.Series([_jaccard(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= similarity
                              for x, y in zip(left, right)], dtype=bool)
 
-    sets = materialize(texts.select("node", packed("text").alias("set")), new_run_dir(texts.sparkSession, "shingles"))
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
             .where(similar("x", "y")).select("a", "b"))
 
 
+def remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links `a`, `b` between components: of each two that have similar texts in one bucket, directly or over others.
+
+    In a bucket, the texts outside its largest component are compared with all texts of other
+    components.  Both sides are dealt into parts, and each two parts are one group of rows.
+    """
+    sized = sets.select("node", (F.octet_length("set") / 4).cast("long").alias("size"))
+    known = sized.join(labels, "node", "left").select("node", "size", F.coalesce("label", "node").alias("label"))
+    placed = members.join(known, "node")
+    split = (placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+             .groupBy("bucket").agg(F.count(F.lit(1)).alias("components"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                    F.max(F.struct("size", "label")).alias("largest"))
+             .where("components > 1 and n > 2")  # two texts have been compared
+             .select("bucket", F.col("largest.label").alias("largest"), F.ceil(F.col("size") / PART_SHINGLES).alias("parts"),
+                     F.ceil((F.col("size") - F.col("largest.size")) / PART_SHINGLES).alias("outer_parts")))
+    as_other = F.expr("transform(sequence(0, outer_parts - 1), p -> struct(p AS outer_part, pmod(xxhash64(node), parts) AS part, false AS outer))")
+    as_outer = F.expr("transform(sequence(0, parts - 1), p -> struct(pmod(xxhash64(node), outer_parts) AS outer_part, p AS part, true AS outer))")
+    dealt = (placed.join(split, "bucket").withColumn("in_largest", F.col("label") == F.col("largest")).join(sets, "node")
+             .select("bucket", "node", "label", "in_largest", "set",
+                     F.inline(F.when(F.col("in_largest"), as_other).otherwise(F.concat(as_other, as_outer)))))
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        found = _links_between([np.frombuffer(x, np.uint32) for x in group["set"]], pd.factorize(group["label"])[0],
+                               pd.factorize(group["node"], sort=True)[0], group["outer"].to_numpy(bool),
+                               group["in_largest"].to_numpy(bool), similarity)
+        ends = group["label"].to_numpy()
+        return pd.DataFrame({"a": [ends[i] for i, _ in found], "b": [ends[j] for _, j in found]}, dtype=object)
+
+    return dealt.groupBy("bucket", "outer_part", "part").applyInPandas(link, "a binary, b binary").distinct()
+
+
+def _links_between(sets: list[np.ndarray], labels: np.ndarray, order: np.ndarray, outer: np.ndarray, in_largest: np.ndarray,
+                   similarity: float) -> list[tuple[int, int]]:
+    """Similar pairs of an `outer` set and another one that join components; `labels` is changed to the joined ones.
+
+    Sets differ in at least as many elements as their sketches, the parities of the elements'
+    counts per bit, differ in bits; most pairs are ruled out by that.
+    """
+    size = np.array([len(x) for x in sets])
+    sketch = np.stack([np.packbits((np.bincount(x % SKETCH_BITS, minlength=SKETCH_BITS) & 1).astype(bool)) for x in sets]).view(np.uint64)
+    others = np.flatnonzero(~outer)
+    other_sketch, other_size = sketch[others], size[others]
+    apart_share = (1 - similarity) / (1 + similarity) + 1e-9
+    links = []
+    for i in np.flatnonzero(outer):
+        # two texts outside the largest component meet twice
+        open_ = np.flatnonzero((labels[others] != labels[i]) & (in_largest[others] | (order[others] > order[i]))
+                               & (np.abs(other_size - size[i]) <= apart_share * (other_size + size[i])))
+        apart = np.bitwise_count(other_sketch[open_] ^ sketch[i]).sum(1, dtype=np.int64)
+        for j in others[open_[apart <= apart_share * (other_size[open_] + size[i])]]:
+            if labels[i] != labels[j] and _jaccard(sets[i], sets[j]) >= similarity:
+                labels[labels == labels[j]] = labels[i]
+                links.append((i, j))
+    return links
+
+
 def _jaccard(x: np.ndarray, y: np.ndarray) -> float:
     """Of two sorted sets."""
     both = np.concatenate([x, y])
@@ -225,9 +289,12 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         involved = F.broadcast(involved)
     texts = (rows.select("id", text_key(F.col("text")).alias("node"), "text").join(involved, "node", "left_semi")
              .dropDuplicates(["node"]).select("node", "text"))
-    labels = connected(materialize(verified(pairs, texts), new_run_dir(spark, "links")))
-    labelled = nodes.join(labels, "node", "left").select(
-        "node", "first", "rows", F.col("bands").isNull().alias("wordless"), F.coalesce("label", "node").alias("label"))
+    sets = materialize(shingle_sets(texts), new_run_dir(spark, "shingles"))
+    labels = connected(materialize(verified(pairs, sets), new_run_dir(spark, "links")))
+    joined = connected(materialize(remaining_links(members, labels, sets), new_run_dir(spark, "links")))
+    labelled = (nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+                .join(joined.select(F.col("node").alias("label"), F.col("label").alias("joined")), "label", "left")
+                .select("node", "first", "rows", F.col("bands").isNull().alias("wordless"), F.coalesce("joined", "label").alias("label")))
     # classes of one text need no join
     own = labelled.groupBy("label").agg(F.min(F.struct("first", "node")).alias("head"), F.sum("rows").alias("class_rows"))
     return materialize(labelled.join(own, "label").select(

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhire.llm import near_duplicates, page_text, quality_model, source_mix, toxicity, web_archive
@@ -67,6 +68,16 @@ def test_near_duplicates_equal_brute_force(spark, tmp_path):
     assert {r.doc_id for r in rows if r.kept} == set(label)
 
 
+@pytest.mark.parametrize("part", [near_duplicates.PART_SHINGLES, 900])
+def test_all_texts_of_a_bucket_are_compared(spark, tmp_path, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", part)
+    monkeypatch.setattr(near_duplicates, "_bands_column", lambda text: F.array(F.lit(1).cast("long")))
+    shared = prose(1, 240)  # texts with this passage are 0.7 alike, the two of a pair 0.9
+    texts = [f"{shared} {prose(100 + i // 2, 45)} {prose(200 + i, 5)}" for i in range(40)]
+    rows = near_duplicates.near_duplicate_classes(spark, write_tables(tmp_path, documents=documents(spark, texts))).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(40)}
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(1)
     names = rng.integers(0, 1 << 63, 300).astype(np.uint64)
