@@ -31,7 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhire.llm.common import read_table
+from tallyhire.llm.near_duplicates import SENT_KEYS, text_key
 from tallyhire.llm.url_rules import url_host
+from tallyhire.sources.workspace import materialize, new_run_dir
 
 #: Share of a slot's distinct pages, and their least number, from which on a value is template text.
 CONSTANT_SHARE = 0.9
@@ -271,12 +273,21 @@ def _merged(parts: pd.Series) -> str:
     return json.dumps(first.packed())
 
 
+def distinct_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """`host` and `page`, each page of a host once however often it is repeated; only repeated pages are shuffled."""
+    keyed = pages.select("host", F.coalesce(html_col, F.lit("")).alias("page")).withColumn("key", text_key(F.col("page")))
+    repeated = materialize(keyed.groupBy("key").count().where("count > 1").select("key"), new_run_dir(pages.sparkSession, "repeated-pages"))
+    if repeated.count() <= SENT_KEYS:  # else the joins shuffle all pages
+        repeated = F.broadcast(repeated)
+    again = keyed.join(repeated, "key", "left_semi").dropDuplicates(["host", "key"])
+    return keyed.join(repeated, "key", "left_anti").select("host", "page").union(again.select("host", "page"))
+
+
 def induce_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """One wrapper per `host` of `pages`, as JSON.  Equal pages of a host count once per task."""
+    """One wrapper per `host` of `pages`, as JSON.  Equal pages of a host count once."""
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         templates: dict[str, Slot] = {}
-        seen: set[int] = set()
 
         def folded() -> pa.RecordBatch:
             return pa.record_batch({"host": pa.array(templates, pa.string()), "part": pa.array([part] * len(templates), pa.int32()),
@@ -284,9 +295,6 @@ def induce_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
         for batch in batches:
             for host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                if (key := hash((host, page))) in seen:
-                    continue
-                seen.add(key)
                 own = page_template(page)
                 if host in templates:
                     merge(templates[host], own)
@@ -295,7 +303,6 @@ def induce_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
             if len(templates) > HOSTS_PER_TASK:
                 yield folded()
                 templates.clear()
-                seen.clear()
         yield folded()
 
     def merge_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -304,7 +311,7 @@ def induce_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
     def finish(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps(induce(Slot.unpacked(json.loads(_merged(group["template"])))))]})
 
-    parts = pages.select("host", F.col(html_col)).mapInArrow(fold, "host string, part int, template string")
+    parts = distinct_pages(pages, html_col).mapInArrow(fold, "host string, part int, template string")
     some = parts.groupBy("host", F.pmod("part", F.lit(64))).applyInPandas(merge_group, "host string, template string")
     return some.groupBy("host").applyInPandas(finish, "host string, wrapper string")
 

@@ -42,6 +42,13 @@ def test_page_text_leaves_template_and_boilerplate_out(spark, tmp_path):
     assert [got[k].text for k in (90, 91, 92)] == ["", "", "plain text"] and got[92].n_chars == 10
 
 
+def test_copies_of_a_page_count_once_over_all_tasks(spark):
+    rows = [(i, f"http://h.example/{i}", f"<article><h1>Title</h1><p>Text {i // 24}</p></article>") for i in range(25)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(12)
+    got = {r.page_id: r.main_text for r in page_text.extract_main_text(pages).collect()}
+    assert got == {i: f"Title\nText {i // 24}" for i in range(25)}
+
+
 def test_tree_matching_pairs_nodes_in_order():
     a, _ = page_text.parse("<div><h1>a</h1><ul><li>b</li></ul><section>c</section></div>")
     b, _ = page_text.parse("<div><ul><li>b</li></ul><h1>a</h1><section>c</section></div>")
