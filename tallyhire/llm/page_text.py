@@ -1,9 +1,8 @@
 """Main text of web pages by wrapper induction.
 
 The DOM trees of a host's pages are aligned by simple tree matching into one template,
-whose slots count pages, text, link text and the values they hold.  A value that nearly
-all distinct pages have in a slot is template text; what varies is content, unless the
-slot lies outside the main region, is mostly links, or is named as boilerplate (menus,
+whose slots count text and link text.  A value that nearly all distinct pages with a path
+of labels have there is template text; what varies is content, unless the slot lies outside the main region, is mostly links, or is named as boilerplate (menus,
 headers, footers, sidebars, notices, adverts, forms, comments).  The host's wrapper is
 then matched with each page, and the text of its content slots is returned.
 
@@ -35,10 +34,9 @@ from tallyhire.llm.near_duplicates import SENT_KEYS, text_key
 from tallyhire.llm.url_rules import url_host
 from tallyhire.sources.workspace import materialize, new_run_dir
 
-#: Share of a slot's distinct pages, and their least number, from which on a value is template text.
+#: Share of the distinct pages with a path, and their least number, from which on a value is template text.
 CONSTANT_SHARE = 0.9
 CONSTANT_PAGES = 10
-VALUES_PER_SLOT = 24
 HOSTS_PER_TASK = 2_000
 DEEPEST = 150
 
@@ -65,19 +63,24 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 
 class Slot:
     """A node of a page's or a host's tree."""
-    __slots__ = ("label", "children", "pages", "chars", "links", "values")
+    __slots__ = ("label", "children", "chars", "links", "path")
 
-    def __init__(self, label: str, pages: int = 0, chars: int = 0, links: int = 0, values: dict | None = None, children: list | None = None):
-        self.label, self.pages, self.chars, self.links = label, pages, chars, links
-        self.values: dict[int, int] = values or {}
+    def __init__(self, label: str, chars: int = 0, links: int = 0, children: list | None = None, path: int = 0):
+        self.label, self.chars, self.links = label, chars, links
         self.children: list[Slot] = children or []
+        #: Hash of the labels from a page's root to here.
+        self.path = path
 
     def packed(self) -> list:
-        return [self.label, self.pages, self.chars, self.links, list(self.values.items()), [c.packed() for c in self.children]]
+        return [self.label, self.chars, self.links, [c.packed() for c in self.children]]
 
     @classmethod
     def unpacked(cls, x: list) -> "Slot":
-        return cls(*x[:4], dict(map(tuple, x[4])), [cls.unpacked(c) for c in x[5]])
+        return cls(*x[:3], [cls.unpacked(c) for c in x[3]])
+
+
+def _crc(text: str, start: int = 0) -> int:
+    return zlib.crc32(text.encode("utf-8", "surrogatepass"), start)
 
 
 def parse(page: str | None) -> tuple[Slot, list[tuple[Slot, str, int]]]:
@@ -136,7 +139,7 @@ def parse(page: str | None) -> tuple[Slot, list[tuple[Slot, str, int]]]:
         elif above.children and above.children[-1].label == label:
             slot = above.children[-1]
         else:
-            slot = Slot(label)
+            slot = Slot(label, path=_crc(f"/{label}", above.path))
             above.children.append(slot)
         path.append((tag, slot))
     flush()
@@ -174,13 +177,8 @@ def match(a: Slot, b: Slot) -> tuple[int, list]:
 def merge(template: Slot, other: Slot, pairs: list | None = None) -> None:
     """Add `other`, a page or another template of the host, to `template`; new nodes go behind the last matched one."""
     pairs = match(template, other)[1] if pairs is None else pairs
-    template.pages += other.pages
     template.chars += other.chars
     template.links += other.links
-    for value, n in other.values.items():
-        template.values[value] = template.values.get(value, 0) + n
-    while len(template.values) > VALUES_PER_SLOT:  # keeps all frequent values, with counts slightly low
-        template.values = {v: n - 1 for v, n in template.values.items() if n > 1}
     matched = {id(y): (x, own) for x, y, own in pairs}
     at = 0
     for child in other.children:
@@ -196,25 +194,31 @@ def merge(template: Slot, other: Slot, pairs: list | None = None) -> None:
 def page_template(page: str | None) -> Slot:
     """A template of one page."""
     root, blocks = parse(page)
-    todo = [root]
-    while todo:
-        slot = todo.pop()
-        slot.pages = 1
-        todo += slot.children
     for slot, text, links in blocks:
         slot.chars += len(text)
         slot.links += min(links, len(text))
-        slot.values[zlib.crc32(text.encode("utf-8", "surrogatepass"))] = 1
     return root
 
 
+def page_values(page: str | None) -> set[tuple[int, int | None]]:
+    """The page's pairs of path and hash of a text there; each path also stands with None."""
+    root, blocks = parse(page)
+    found: set[tuple[int, int | None]] = {(slot.path, _crc(text)) for slot, text, _ in blocks}
+    todo = [root]
+    while todo:
+        slot = todo.pop()
+        found.add((slot.path, None))
+        todo += slot.children
+    return found
+
+
 def _is_boilerplate(label: str, in_main: bool) -> bool:
     tag, _, names = label.partition(" ")
     return tag in BOILERPLATE_TAGS or tag == "header" and not in_main or bool(names and BOILERPLATE_NAME.search(names))
 
 
 def induce(template: Slot) -> list:
-    """The host's wrapper: a tree of label, whether its own text is content, template values and children."""
+    """The host's wrapper: a tree of label, whether its own text is content, and children."""
     def mass(slot: Slot, main: bool, inside: bool) -> int:
         """Characters of text outside boilerplate; with `main`, only those inside a main region."""
         if _is_boilerplate(slot.label, inside):
@@ -229,8 +233,7 @@ def induce(template: Slot) -> list:
         out = out or _is_boilerplate(slot.label, inside)
         inside = inside or slot.label.partition(" ")[0] in MAIN_REGION
         keep = not out and (inside or not only_main) and slot.links <= 0.7 * slot.chars
-        fixed = [v for v, n in slot.values.items() if slot.pages >= CONSTANT_PAGES and n >= CONSTANT_SHARE * slot.pages]
-        return [slot.label, int(keep), fixed, [wrap(c, inside, out) for c in slot.children]]
+        return [slot.label, int(keep), [wrap(c, inside, out) for c in slot.children]]
 
     return wrap(template, False, False)
 
@@ -240,12 +243,13 @@ class Wrapper:
 
     def __init__(self, packed: str):
         self.content: dict[int, bool] = {}
-        self.fixed: dict[int, set[int]] = {}
-        self.tree = self._tree(json.loads(packed))
+        tree, constant = json.loads(packed)
+        self.constant = {tuple(x) for x in constant}
+        self.tree = self._tree(tree)
 
     def _tree(self, x: list) -> Slot:
-        slot = Slot(x[0], children=[self._tree(c) for c in x[3]])
-        self.content[id(slot)], self.fixed[id(slot)] = bool(x[1]), set(x[2])
+        slot = Slot(x[0], children=[self._tree(c) for c in x[2]])
+        self.content[id(slot)] = bool(x[1])
         return slot
 
     def extract(self, page: str | None) -> str:
@@ -260,8 +264,7 @@ class Wrapper:
         kept = []
         for slot, text, _ in blocks:
             own = place.get(id(slot))
-            if own is not None and self.content[id(own)] and not (
-                    self.fixed[id(own)] and zlib.crc32(text.encode("utf-8", "surrogatepass")) in self.fixed[id(own)]):
+            if own is not None and self.content[id(own)] and (slot.path, _crc(text)) not in self.constant:
                 kept.append(text)
         return "\n".join(kept)
 
@@ -283,6 +286,22 @@ def distinct_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     return keyed.join(repeated, "key", "left_anti").select("host", "page").union(again.select("host", "page"))
 
 
+def constant_values(pages: DataFrame) -> DataFrame:
+    """Per `host` of the distinct `pages`, as `constant`, the pairs of path and text hash that are template text."""
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(host, *pair) for host, page in zip(*(c.to_pylist() for c in batch.columns)) for pair in page_values(page)]
+            yield pa.record_batch({name: pa.array([r[k] for r in rows], kind)
+                                   for k, (name, kind) in enumerate([("host", pa.string()), ("path", pa.int64()), ("value", pa.int64())])})
+
+    counts = pages.mapInArrow(values, "host string, path long, value long").groupBy("host", "path", "value").agg(F.count(F.lit(1)).alias("n"))
+    # rarer values are constant nowhere
+    counts = materialize(counts.where(F.col("n") >= CONSTANT_SHARE * CONSTANT_PAGES), new_run_dir(pages.sparkSession, "page-values"))
+    having = counts.where("value is null").select("host", "path", F.col("n").alias("pages")).where(F.col("pages") >= CONSTANT_PAGES)
+    return (counts.where("value is not null").join(having, ["host", "path"]).where(F.col("n") >= CONSTANT_SHARE * F.col("pages"))
+            .groupBy("host").agg(F.collect_list(F.array("path", "value")).alias("constant")))
+
+
 def induce_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """One wrapper per `host` of `pages`, as JSON.  Equal pages of a host count once."""
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,9 +330,13 @@ def induce_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
     def finish(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps(induce(Slot.unpacked(json.loads(_merged(group["template"])))))]})
 
-    parts = distinct_pages(pages, html_col).mapInArrow(fold, "host string, part int, template string")
+    distinct = distinct_pages(pages, html_col)
+    parts = distinct.mapInArrow(fold, "host string, part int, template string")
     some = parts.groupBy("host", F.pmod("part", F.lit(64))).applyInPandas(merge_group, "host string, template string")
-    return some.groupBy("host").applyInPandas(finish, "host string, wrapper string")
+    trees = some.groupBy("host").applyInPandas(finish, "host string, wrapper string")
+    constant = F.coalesce(F.to_json("constant"), F.lit("[]"))
+    return trees.join(constant_values(distinct), "host", "left").select(
+        "host", F.concat(F.lit("["), "wrapper", F.lit(","), constant, F.lit("]")).alias("wrapper"))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -49,6 +49,14 @@ def test_copies_of_a_page_count_once_over_all_tasks(spark):
     assert got == {i: f"Title\nText {i // 24}" for i in range(25)}
 
 
+def test_constant_text_is_found_among_many_changing_paragraphs(spark):
+    changing = [[f"Line {k} of {i}" for k in range(30)] for i in range(40)]
+    rows = [(i, f"http://h.example/{i}", "<article><p>" + "<p>".join([*x[:15], "Join us today", *x[15:]]) + "</article>") for i, x in enumerate(changing)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.main_text for r in page_text.extract_main_text(pages).collect()}
+    assert got == {i: "\n".join(x) for i, x in enumerate(changing)}
+
+
 def test_tree_matching_pairs_nodes_in_order():
     a, _ = page_text.parse("<div><h1>a</h1><ul><li>b</li></ul><section>c</section></div>")
     b, _ = page_text.parse("<div><ul><li>b</li></ul><h1>a</h1><section>c</section></div>")
