@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,12 @@ from tallyhire.llm.word_runs import text_slices
 from tallyhire.sources.workspace import materialize, new_run_dir
 
 #: A block ends with the text that brings it to so many different segments or so many in all.
-DIFFERENT_SEGMENTS, BLOCK_SEGMENTS = 250_000, 3_000_000
+DIFFERENT_SEGMENTS, BLOCK_SEGMENTS = 120_000, 1_500_000
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # as a set of a pattern
 MARK = "\u2581"  # stands for a space in pieces
+#: How byte-level vocabularies cut texts before merging.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SAMPLE = " Don't 12,5  words\n\n\tWörter ÉTÉ... 漢字 <|endoftext|>\x00 \u3000 x"
 
 
 def _letter_bytes() -> dict[str, int]:
@@ -52,16 +56,25 @@ class TokenizerPair:
 
     def __init__(self, first: str, second: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.first, self.second = Tokenizer.from_file(first), SentencePieceProcessor(model_file=second)
-        self.first.encode_special_tokens = True  # their strings in a text are ordinary text
+        slow, self.second = Tokenizer.from_file(first), SentencePieceProcessor(model_file=second)
+        slow.encode_special_tokens = True  # their strings in a text are ordinary text
         letters = _letter_bytes()
-        entries = (self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size()))
+        entries = [slow.id_to_token(i) or "" for i in range(slow.get_vocab_size())]
         self.first_bytes = [bytes(letters[c] for c in e) if all(c in letters for c in e) else e.encode() for e in entries]
+        self.first = lambda text: slow.encode(text, add_special_tokens=False).ids
+        # ids in the order of merges are all that a faster encoder needs
+        special = slow.get_added_tokens_decoder()
+        ranks = {e: i for i, e in enumerate(self.first_bytes) if i not in special}
+        fast = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+        if all(bytes([b]) in ranks for b in range(256)) and fast.encode_ordinary(_SAMPLE) == self.first(_SAMPLE):
+            self.first = fast.encode_ordinary
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(MARK, " ").encode() for p in pieces]
+        self.sizes = [np.array([len(x) for x in own], np.int64) for own in (self.first_bytes, self.second_bytes)]
         self.lone_space = pieces.index(MARK)
         # white space that a piece may hold behind something else doesn't begin a segment
         glued = "".join({c for p in pieces for c in re.findall(f"(?<=.)[{WHITE}]", p, re.S)})
@@ -79,19 +92,21 @@ class TokenizerPair:
             cls._loaded[first, second] = cls(first, second)
         return cls._loaded[first, second]
 
-    def encode(self, segments: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of each segment from both tokenizers; none where the bytes are not the segment's."""
-        one = [e.ids for e in self.first.encode_batch(segments, add_special_tokens=False)]
-        # the second puts a space in front itself; a segment without one gives it back
-        spaced = [s[0] == " " for s in segments]
-        two = self.second.encode([s[1:] if own else s for s, own in zip(segments, spaced)], num_threads=1)
-        two = [ids if own else ids[1:] if ids[:1] == [self.lone_space] else [] for ids, own in zip(two, spaced)]
-        two = [[self.lone_space] if s == " " else ids for s, ids in zip(segments, two)]  # for an empty text it puts none
-        for i, segment in enumerate(segments):
-            data = segment.encode()
-            if data != b"".join([self.first_bytes[t] for t in one[i]]) or data != b"".join([self.second_bytes[t] for t in two[i]]):
-                one[i], two[i] = [], []
-        return one, two
+    def encode(self, segments: list[str]) -> tuple[list[int], list[int]]:
+        """The ids of segments from both tokenizers, each for all segments together.
+
+        Both are empty where the bytes of the tokens are not those of the segments.
+        """
+        text = "".join(segments)
+        one = self.first(text)
+        # the second puts a space in front of any text but an empty one; a segment without it gives it back
+        two = self.second.encode(text[1:]) if text[0] == " " else self.second.encode(text)
+        if text == " ":
+            two = [self.lone_space]
+        elif text[0] != " ":
+            two = two[1:] if two[:1] == [self.lone_space] else []
+        same = b"".join([self.first_bytes[t] for t in one]) == b"".join([self.second_bytes[t] for t in two]) == text.encode()
+        return (one, two) if same else ([], [])
 
 
 def last_of_group(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,56 +125,68 @@ def last_of_group(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.n
         points_to = doubled
 
 
+class _Numbers(dict):
+    """Numbers keys in the order of their first use."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class _Block:
     """The different segments of some texts, their alignment and how often each occurs."""
 
     def __init__(self, tokenizers: TokenizerPair):
         self.tokenizers = tokenizers
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.groups: list[str] = []
         self.sizes: list[np.ndarray] = []  # tokens of both, groups and links of each segment
         self.links: list[np.ndarray] = []
-        self.used: list[np.ndarray] = []
         self.total = 0
 
     def add(self, texts: list[str | None]) -> list[np.ndarray]:
         """The segments of each text, by number."""
-        cut = self.tokenizers.segments.findall
+        cut, number, known = self.tokenizers.segments.findall, self.known.__getitem__, len(self.known)
         segments = [cut(" " + t) if t else [] for t in texts]
-        missing = list(dict.fromkeys(s for own in segments for s in own if s not in self.known))
-        self.known.update(zip(missing, range(len(self.known), len(self.known) + len(missing))))
-        for i in range(0, len(missing), 20_000):
-            self._align(missing[i:i + 20_000])
-        numbers = [np.fromiter(map(self.known.__getitem__, own), np.int32, len(own)) for own in segments]
+        numbers = [np.fromiter(map(number, own), np.int32, len(own)) for own in segments]
+        missing = list(islice(self.known, known, None))
+        for i in range(0, len(missing), 2_000):
+            self._align(missing[i:i + 2_000])
         self.total += sum(map(len, numbers))
         return numbers
 
     def _align(self, segments: list[str]) -> None:
-        one, two = self.tokenizers.encode(segments)
-        n_one, n_two = (np.array([len(x) for x in ids]) for ids in (one, two))
-        ids, ends = [], []
-        for tokens, own in ((one, self.tokenizers.first_bytes), (two, self.tokenizers.second_bytes)):
-            flat = [t for x in tokens for t in x]
-            ids.append(np.array(flat, np.int64))
-            ends.append(np.cumsum([len(own[t]) for t in flat], dtype=np.int64))
-        last_one, last_two = last_of_group(*ends)
-        cuts = np.union1d(*ends)  # between two neighbouring cuts lies one link
-        link_one, link_two = (np.searchsorted(e, cuts) for e in ends)
-        self.links.append((ids[1][link_two] << 32) | ids[0][link_one])
-
-        segment = np.repeat(np.arange(len(segments)), n_one)
-        final = np.unique(last_one)
-        counted = lambda at: np.bincount(segment[at], minlength=len(segments))
-        self.sizes.append(np.c_[n_one, n_two, counted(final), counted(link_one)])
-        # a group's text: its ids of both sides
-        words = [list(map(str, x.tolist())) for x in ids]
-        stops = [np.searchsorted(last, final, "right").tolist() for last in (last_one, last_two)]
+        """Align segments together; halve them until those whose bytes change stand alone."""
+        # white space at an end would join that of the next segment
+        if len(segments) > 1 and any(s[-1].isspace() for s in segments[:-1]):
+            one, two = [], []
+        else:
+            one, two = (np.array(x, np.int64) for x in self.tokenizers.encode(segments))
+        if not len(one):
+            if len(segments) == 1:
+                self.groups.append("")
+                self.sizes.append(np.zeros((1, 4), np.int64))
+            else:
+                self._align(segments[:len(segments) // 2])
+                self._align(segments[len(segments) // 2:])
+            return
+        end_one, end_two = (np.cumsum(own[x]) for own, x in zip(self.tokenizers.sizes, (one, two)))
+        last_one, last_two = last_of_group(end_one, end_two)
+        cuts = np.sort(np.r_[end_one, end_two])
+        cuts = cuts[np.r_[True, cuts[1:] > cuts[:-1]]]  # between two neighbouring cuts lies one link
+        self.links.append((two[np.searchsorted(end_two, cuts)] << 32) | one[np.searchsorted(end_one, cuts)])
+
+        final = np.flatnonzero(last_one == np.arange(len(one)))
+        ends = np.cumsum([len(s.encode()) for s in segments])
+        bounds = np.searchsorted(end_one[final], ends, "right").tolist()
+        self.sizes.append(np.diff(np.c_[[np.searchsorted(e, ends, "right") for e in (end_one, end_two, end_one[final], cuts)]], prepend=0).T)
+        words = [list(map(str, x.tolist())) for x in (one, two)]
+        stops = zip((final + 1).tolist(), np.searchsorted(last_two, final, "right").tolist())
         texts, a, b = [], 0, 0
-        for i, j in zip(*stops):
-            texts.append(f"{','.join(words[0][a:i])}|{','.join(words[1][b:j])}")
+        for i, j in stops:
+            texts.append(f"{words[0][a] if i == a + 1 else ','.join(words[0][a:i])}|{words[1][b] if j == b + 1 else ','.join(words[1][b:j])}")
             a, b = i, j
-        bounds = np.r_[0, np.cumsum(counted(final))].tolist()
-        self.groups += [";".join(texts[i:j]) for i, j in zip(bounds, bounds[1:])]
+        self.groups += [";".join(texts[i:j]) for i, j in zip([0, *bounds], bounds)]
 
     def rows(self, block: int, ids: list[pa.Array], numbers: list[np.ndarray], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         """A row per text, and one with the segments and links of all."""
