@@ -18,6 +18,11 @@ def date_from_key(key: Column) -> Column:
     return F.when(key > 0, F.to_date(key.cast("string"), "yyyyMMdd"))
 
 
+def parse_day_first_time(text: Column) -> Column:
+    """'d/m/yyyy H:MM' text as a time without zone; null when it is not one."""
+    return F.try_to_timestamp(text, F.lit("d/M/yyyy H:mm")).cast("timestamp_ntz")
+
+
 def parse_day_first(text: Column) -> Column:
     """Parse 'dd/mm/yyyy' with or without leading zeros ('3/7/2024' is 3 July 2024)."""
     return F.to_date(text, "d/M/yyyy")

@@ -81,12 +81,40 @@ class Sources(Mapping):
         return Sources(self.spark, None, merged)
 
 
+#: Types of the source columns that are not text.
+COLUMN_TYPES = {
+    "crm_status_history": "candidate_joborder_status_history_id bigint, candidate_id bigint, joborder_id bigint, date timestamp_ntz,"
+                          " status_from bigint, status_to bigint, date_modified timestamp_ntz",
+    "crm_job_orders": "joborder_id bigint, company_id bigint, recruiter bigint, owner bigint, openings int, start_date date,"
+                      " date_created timestamp_ntz, date_modified timestamp_ntz",
+    "crm_candidates": "candidate_id bigint, date_created timestamp_ntz, date_modified timestamp_ntz, merged_into_id bigint,"
+                      " merged_at timestamp_ntz",
+    "crm_users": "user_id bigint, date_created timestamp_ntz, manager_user_id bigint, date_left timestamp_ntz, date_modified timestamp_ntz",
+    "crm_companies": "company_id bigint, owner bigint, date_created timestamp_ntz, date_modified timestamp_ntz",
+    "fin_placements": "joborder_id bigint, candidate_id bigint, consultant_user_id bigint",
+    "fin_targets": "user_id bigint",
+    "sec_team_access": "last_updated timestamp_ntz",
+    "api_payloads": "fetched_at timestamp_ntz",
+    "ref_offices": "region_sort_order int, last_updated timestamp_ntz",
+    "ref_codes": "code bigint, group_code bigint, sort_order int, valid_from date, valid_to date, last_updated timestamp_ntz",
+}
+
+
+def typed(df: DataFrame, name: str) -> DataFrame:
+    """A source landed as text with its columns' own types; text that is no such value becomes null."""
+    types = dict(c.rsplit(" ", 1) for c in COLUMN_TYPES.get(name, "").split(", ") if c)
+    types = {c.strip(): t for c, t in types.items()}
+    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV export with every column kept as text; empty fields become null.
 
-    Quotes are escaped by doubling, so labels with commas and quotes survive.
+    Quotes are escaped by doubling.  Commas, quotes, line breaks and outer white space
+    inside a quoted field survive.
     """
-    return spark.read.csv(path, header=True, inferSchema=False, escape='"')
+    return spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True,
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_json_text(spark: SparkSession, path: str) -> DataFrame:

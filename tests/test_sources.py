@@ -1,7 +1,7 @@
 """Raw-file readers, landing and publishing on small made-up files."""
 
 from tallyhire.plans.staging import bad_payloads, stage_fx_rates
-from tallyhire.sources.landing import current_run, land_sources, publish, read_gold
+from tallyhire.sources.landing import current_run, land_raw_files, land_sources, publish, read_gold, text_sources
 from tallyhire.sources.raw import Sources, read_csv_text, read_json_text
 
 
@@ -36,3 +36,17 @@ def test_landing_twice_never_doubles_and_publish_reads_back(spark, tmp_path):
     out = str(tmp_path / "gold")
     publish(spark, {"dim_office": src["ref_offices"]}, out)
     assert read_gold(spark, out, "dim_office").count() == 1
+
+
+def test_raw_files_land_as_text_with_breaks_and_outer_spaces(spark, tmp_path):
+    # Made-up exports: a line break, a quote and outer spaces inside fields, and one payload.
+    raw, notes = tmp_path / "raw", " two\nlines, \"quoted\" \\ "
+    (raw / "api_payloads" / "fx").mkdir(parents=True)
+    (raw / "crm_companies.csv").write_text('company_id,name\n7,"%s"\n8,\n' % notes.replace('"', '""'))
+    (raw / "api_payloads" / "fx" / "rates.json").write_text('{"é": 1}\n')
+    for _ in range(2):
+        load, report = land_raw_files(spark, str(raw), str(tmp_path / "bronze"), {"crm_companies": ["name"]})
+    assert sorted(map(tuple, report.collect())) == [("api_payloads", 1, 2, 22), ("crm_companies", 2, 2, len(notes))]
+    landed = text_sources(spark, load, ["crm_companies", "api_payloads"])
+    assert {(r.company_id, r.name) for r in landed["crm_companies"].collect()} == {(7, notes), (8, None)}
+    assert landed["api_payloads"].first() == ("fx/rates.json", '{"é": 1}\n')
