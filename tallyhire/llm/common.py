@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A run of ASCII white space, as a Java regular expression.
 SPACES = r"[\x20\x09-\x0D]+"
+#: Words longer than this are not remembered, so that a number of words is also a number of bytes.
+LONGEST_KNOWN_WORD = 40
+
+_MEMORY: list = [None, None]
+
+
+def worker_memory(owner: object, make: Callable = dict):
+    """What this worker process remembers for `owner`, made on first use.
+
+    A process serves one operator after another; the memory of the last one is released when
+    the next asks for its own.
+    """
+    if _MEMORY[0] is not owner:
+        _MEMORY[:] = [None, None]
+        _MEMORY[:] = [owner, make()]
+    return _MEMORY[1]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhire.llm.common import read_table
+from tallyhire.llm.common import LONGEST_KNOWN_WORD, read_table, worker_memory
 from tallyhire.sources.workspace import materialize, new_run_dir
 
 SHINGLE_WORDS = 5
@@ -53,13 +53,12 @@ class _WordHashes(dict):
 
         if len(self) > KNOWN_WORDS:
             self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        if len(word) <= LONGEST_KNOWN_WORD:
+            self[word] = value
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     """A bijection that spreads every bit over all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -76,7 +75,8 @@ def shingles(texts: list[str | None], width: int = SHINGLE_WORDS) -> tuple[np.nd
     # a window belongs to its first word; a short text's window ends in blanks
     words = [w + [""] * (width - len(w)) if w else w for w in words]
     sizes = np.array([len(w) for w in words], np.int64)
-    hashes = np.fromiter((_HASHES[w] for ws in words for w in ws), np.uint64, int(sizes.sum()))
+    known = worker_memory(_WordHashes, _WordHashes)
+    hashes = np.fromiter((known[w] for ws in words for w in ws), np.uint64, int(sizes.sum()))
     n = max(0, len(hashes) - width + 1)
     total = np.zeros(n, np.uint64)
     for k in range(width):

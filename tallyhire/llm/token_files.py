@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhire.llm.common import read_table
+from tallyhire.llm.common import read_table, worker_memory
 from tallyhire.sources.workspace import new_run_dir
 
 SEQUENCE_LENGTH = 2048
@@ -39,8 +39,6 @@ CACHED_PIECES = 600_000
 LONGEST_CACHED_PIECE = 40
 PLAIN_STOP = re.compile(r"(?s).*[A-Za-z][.,]\Z").match
 
-_ENCODERS: dict[str, "Encoder"] = {}
-
 
 class Encoder:
     """Encodes texts to packed ids with a file of the `tokenizers` library.
@@ -63,9 +61,11 @@ class Encoder:
     @classmethod
     def of(cls, path: str) -> "Encoder":
         """One encoder per worker process, so that its memory of pieces lasts over tasks."""
-        if path not in _ENCODERS:
-            _ENCODERS[path] = cls(path)
-        return _ENCODERS[path]
+        encoders = worker_memory(cls)
+        if path not in encoders:
+            encoders.clear()
+            encoders[path] = cls(path)
+        return encoders[path]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhire.llm.common import read_table
+from tallyhire.llm.common import LONGEST_KNOWN_WORD, read_table, worker_memory
 
 #: Labelled texts that a model is fitted on, at most; a hash of the id picks them.
 LABELLED_DOCUMENTS = 5_000
@@ -83,15 +83,15 @@ class ToxicityModel:
 
     def evidence(self, text: str | None) -> list[float]:
         """The weights of the text's three strongest words."""
-        known = self.__dict__.setdefault("_known", {})
+        known = worker_memory(self)
         words = _words(text)
         weights = list(map(known.get, words))
         if None in weights:
             if len(known) > KNOWN_WORDS:
                 known.clear()
-            for word in {w for w, x in zip(words, weights) if x is None}:
-                known[word] = self.word_weight(word)
-            weights = [known[w] if x is None else x for w, x in zip(words, weights)]
+            new = {w: self.word_weight(w) for w in {w for w, x in zip(words, weights) if x is None}}
+            known.update((w, x) for w, x in new.items() if len(w) <= LONGEST_KNOWN_WORD)
+            weights = [new[w] if x is None else x for w, x in zip(words, weights)]
         return (heapq.nlargest(3, weights) + [0.0] * 3)[:3]
 
     def scores(self, texts) -> np.ndarray:

@@ -121,11 +121,12 @@ def test_mix_meets_its_targets(spark, tmp_path):
     folder = write_tables(tmp_path, documents=documents(spark, texts))
     rows = source_mix.mix_documents(spark, folder).collect()
     assert sorted(rows) == sorted(source_mix.mix_documents(spark, folder).collect())
-    by_target = {}
+    by_source = {}
     for r in rows:
         assert 0 <= r.taken <= 3 * r.size and r.size == len(re.findall(r"[^\x20\x09-\x0D]+", texts[r.doc_id] or ""))
-        by_target[r.target] = by_target.get(r.target, 0) + r.taken
-    assert all(abs(taken - target) <= 2 * source_mix.BLOCK_WORDS for target, taken in by_target.items())
+        source = f"src{r.doc_id % 3}" if r.doc_id % 5 else None
+        by_source.setdefault(source, [r.target, 0])[1] += r.taken
+    assert all(abs(taken - target) <= 2 * source_mix.BLOCK_WORDS for target, taken in by_source.values())
     assert source_mix.share_targets(np.array([10, 100, 0]), np.array([3, 1, 2])).tolist() == [30.0, 80.0, 0.0]
 
 
