@@ -1,7 +1,6 @@
 """Queries without reference SQL against brute-force versions over the same sf0.01 tables."""
 
 import datetime as dt
-import math
 
 import pandas as pd
 import pytest
@@ -70,15 +69,15 @@ def test_phase_targets_match_the_plan_formula(spark, sf001):
 
 def test_expand_access_matches_python(spark, sf001):
     got = {(r.email, r.team) for r in analyses.expand_access(spark, sf001).collect()}
-    users = pd.read_parquet(f"{sf001}/crm_users.parquet")
-    teams = set(users["team"].dropna()) | {"Unknown"}
+    users, offices = (pd.read_parquet(f"{sf001}/{t}.parquet") for t in ("crm_users", "ref_offices"))
+    region = dict(zip(offices["office_name"], offices["region"]))
+    places = {(u.team, u.office, region.get(u.office)) for u in users.itertuples() if isinstance(u.team, str)}
     expected = set()
-    for u in users.itertuples():
-        email = u.email.lower()
-        if u.team is None or (isinstance(u.team, float) and math.isnan(u.team)):
-            expected |= {(email, t) for t in teams}
-        else:
-            expected.add((email, u.team))
+    for g in pd.read_parquet(f"{sf001}/sec_access_grants.parquet").itertuples():
+        held = {t for t, office, area in places if g.scope == "firm" or g.scope_value == {"team": t, "office": office, "region": area}[g.scope]}
+        if g.scope == "firm" or (g.scope, g.scope_value) == ("team", "Unknown"):
+            held.add("Unknown")
+        expected |= {(g.user_email.lower(), t) for t in held}
     assert got == expected
 
 
