@@ -110,18 +110,34 @@ def prob_min_hash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray,
 
 
 def bands_of(texts: list[str | None], bands: int = BANDS, rows: int = ROWS) -> list[np.ndarray | None]:
-    """One hash per band of each text's signature; null for a text without words."""
+    """One hash per band of each text's signature; null for a text without words.
+
+    A text that repeats shingles has a second signature, in which all weigh the same, so it
+    also meets texts that say the same less often.
+    """
     found, starts = shingles(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(starts))
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
     at = np.flatnonzero(new)
     weights = np.diff(np.append(at, len(found))).astype(float)
-    signature = prob_min_hash(found[at], weights, owner[at], len(texts), bands * rows).reshape(-1, bands, rows)
-    total = np.tile(np.arange(bands, dtype=np.uint64), (len(texts), 1))
-    for k in range(rows):
-        total = _mixed(total + signature[:, :, k] + _MIX)
-    return [row if n else None for row, n in zip(total.view(np.int64), np.diff(starts))]
+    elements, owner = found[at], owner[at]
+
+    def banded(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
+        signature = prob_min_hash(elements, weights, owner, sets, bands * rows).reshape(-1, bands, rows)
+        total = np.tile(np.arange(bands, dtype=np.uint64), (sets, 1))
+        for k in range(rows):
+            total = _mixed(total + signature[:, :, k] + _MIX)
+        return total.view(np.int64)
+
+    own = [row if n else None for row, n in zip(banded(elements, weights, owner, len(texts)), np.diff(starts))]
+    repeating = np.unique(owner[weights > 1])
+    if len(repeating):
+        part = np.flatnonzero(np.isin(owner, repeating))
+        level = banded(elements[part], np.ones(len(part)), np.searchsorted(repeating, owner[part]), len(repeating))
+        for i, row in zip(repeating, level):
+            own[i] = np.union1d(own[i], row)
+    return own
 
 
 def _in_groups(texts: pd.Series, most: int = 400_000) -> Iterator[list[str | None]]:

@@ -130,6 +130,12 @@ def test_mix_meets_its_targets(spark, tmp_path):
     assert source_mix.share_targets(np.array([10, 100, 0]), np.array([3, 1, 2])).tolist() == [30.0, 80.0, 0.0]
 
 
+def test_a_text_that_repeats_a_paragraph_meets_its_source():
+    texts = [prose(i, 300, 3000) for i in range(40)]
+    pairs = [(t, t + " " + " ".join(t.split()[:50] * 20)) for t in texts]
+    assert all(set(x) & set(y) for x, y in (near_duplicates.bands_of(list(p)) for p in pairs))
+
+
 def test_toxicity_is_learnt_from_labels():
     slurs = ["grumbok", "zlatterix", "vorpnagel"]  # made up for the test
     texts = [prose(i, 80) + (f" {slurs[i % 3]} {slurs[(i + 1) % 3]}" if i % 4 == 0 else "") for i in range(400)]
