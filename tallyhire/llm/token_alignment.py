@@ -24,8 +24,9 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,9 +140,9 @@ class _Block:
     def __init__(self, tokenizers: TokenizerPair):
         self.tokenizers = tokenizers
         self.known = _Numbers()
-        self.groups: list[str] = []
         self.sizes: list[np.ndarray] = []  # tokens of both, groups and links of each segment
         self.links: list[np.ndarray] = []
+        self.begins: list[np.ndarray] = []  # which links begin a token of the first (1) and of the second (2)
         self.total = 0
 
     def add(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -164,29 +165,20 @@ class _Block:
             one, two = (np.array(x, np.int64) for x in self.tokenizers.encode(segments))
         if not len(one):
             if len(segments) == 1:
-                self.groups.append("")
                 self.sizes.append(np.zeros((1, 4), np.int64))
             else:
                 self._align(segments[:len(segments) // 2])
                 self._align(segments[len(segments) // 2:])
             return
         end_one, end_two = (np.cumsum(own[x]) for own, x in zip(self.tokenizers.sizes, (one, two)))
-        last_one, last_two = last_of_group(end_one, end_two)
+        final = np.unique(last_of_group(end_one, end_two)[0])
         cuts = np.sort(np.r_[end_one, end_two])
         cuts = cuts[np.r_[True, cuts[1:] > cuts[:-1]]]  # between two neighbouring cuts lies one link
-        self.links.append((two[np.searchsorted(end_two, cuts)] << 32) | one[np.searchsorted(end_one, cuts)])
-
-        final = np.flatnonzero(last_one == np.arange(len(one)))
+        at_one, at_two = np.searchsorted(end_one, cuts), np.searchsorted(end_two, cuts)
+        self.links.append((two[at_two] << 32) | one[at_one])
+        self.begins.append(np.r_[3, (np.diff(at_one) > 0) + 2 * (np.diff(at_two) > 0)])
         ends = np.cumsum([len(s.encode()) for s in segments])
-        bounds = np.searchsorted(end_one[final], ends, "right").tolist()
         self.sizes.append(np.diff(np.c_[[np.searchsorted(e, ends, "right") for e in (end_one, end_two, end_one[final], cuts)]], prepend=0).T)
-        words = [list(map(str, x.tolist())) for x in (one, two)]
-        stops = zip((final + 1).tolist(), np.searchsorted(last_two, final, "right").tolist())
-        texts, a, b = [], 0, 0
-        for i, j in stops:
-            texts.append(f"{words[0][a] if i == a + 1 else ','.join(words[0][a:i])}|{words[1][b] if j == b + 1 else ','.join(words[1][b:j])}")
-            a, b = i, j
-        self.groups += [";".join(texts[i:j]) for i, j in zip([0, *bounds], bounds)]
 
     def rows(self, block: int, ids: list[pa.Array], numbers: list[np.ndarray], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         """A row per text, and one with the segments and links of all."""
@@ -197,8 +189,9 @@ class _Block:
         times = np.repeat(np.bincount(np.concatenate([*numbers, np.empty(0, np.int32)]), minlength=len(sizes)), sizes[:, 3])
         pairs, link = np.unique(np.concatenate(self.links or [np.empty(0, np.int64)]), return_inverse=True)
         columns = dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(pa.array, sums.T)))
-        texts = {"id": pa.concat_arrays(ids), "segments": pa.array([x.tobytes() for x in numbers], pa.binary())} | columns
-        whole = {"groups": [self.groups], "link_ends": [np.cumsum(sizes[:, 3]).tobytes()], "links": [link.astype(np.int32).tobytes()],
+        texts = {"id": pa.concat_arrays(ids), "segments": pa.array(map(_packed, numbers), pa.binary())} | columns
+        begins = np.concatenate(self.begins or [np.empty(0, np.int64)])
+        whole = {"link_ends": [_packed(np.cumsum(sizes[:, 3]))], "links": [_packed(link * 4 + begins)],
                  "pairs": [pairs], "times": [np.bincount(link, times, len(pairs)).astype(np.int64)]}
         for n, own in ((len(numbers), texts), (1, whole)):
             own = {"block": [block] * n} | own
@@ -206,20 +199,45 @@ class _Block:
                                    for f in schema], schema=schema)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^31, compressed; their high bytes, which hold little, stand together."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+def _written_groups(pairs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The groups of each segment as text, from the ids that its links join and the tokens that begin with them."""
+    group = np.cumsum(begins == 3)
+    n_groups = int(group[-1]) if len(group) else 0
+    words, stops = [], []
+    for flag, ids in ((1, pairs & 0xFFFFFFFF), (2, pairs >> 32)):
+        new = begins & flag > 0
+        words.append(list(map(str, ids[new].tolist())))
+        stops.append(np.cumsum(np.bincount(group[new] - 1, minlength=n_groups)).tolist())
+    texts, a, b = [], 0, 0
+    for i, j in zip(*stops):
+        texts.append(f"{words[0][a] if i == a + 1 else ','.join(words[0][a:i])}|{words[1][b] if j == b + 1 else ','.join(words[1][b:j])}")
+        a, b = i, j
+    bounds = np.r_[0, group][np.r_[0, ends]].tolist()
+    return [";".join(texts[i:j]) for i, j in zip(bounds, bounds[1:])]
+
+
 def _score(texts: pa.Table, found: pa.Table) -> pa.Table:
     """Add up the corpus-wide counts of each text's links, and write out its groups."""
-    whole = texts.filter(pc.is_valid(texts.column("groups"))).to_pylist()[0]
-    texts = texts.filter(pc.is_null(texts.column("groups")))
-    count, best = np.zeros(len(found), np.int64), np.zeros(len(found), np.int64)
-    place = found.column("place").to_numpy()
-    count[place], best[place] = found.column("n").to_numpy(), found.column("best").to_numpy()
-    link, ends = np.frombuffer(whole["links"], np.int32), np.frombuffer(whole["link_ends"], np.int64)
-    sums = [np.diff(np.r_[0, np.cumsum(x[link])][np.r_[0, ends]]) for x in (best, count)]
-    numbers = [np.frombuffer(x, np.int32) for x in texts.column("segments").to_pylist()]
+    whole = texts.filter(pc.is_valid(texts.column("links"))).to_pylist()[0]
+    texts = texts.filter(pc.is_null(texts.column("links")))
+    found = found.sort_by("pair")  # links hold places in this order
+    links, ends = _unpacked(whole["links"]), _unpacked(whole["link_ends"])
+    link, begins = links >> 2, links & 3
+    sums = [np.diff(np.r_[0, np.cumsum(found.column(c).to_numpy()[link])][np.r_[0, ends]]) for c in ("best", "n")]
+    part = _written_groups(found.column("pair").to_numpy()[link], begins, ends).__getitem__
+    numbers = [_unpacked(x) for x in texts.column("segments").to_pylist()]
     out = texts.select(["id", "n_a", "n_b", "n_groups", "n_links"])
     for name, of_segment in zip(("n_best", "count_sum"), sums):
         out = out.append_column(name, pa.array([int(of_segment[x].sum()) for x in numbers], pa.int64()))
-    part = whole["groups"].__getitem__
     written = [pa.array([";".join(map(part, x.tolist())) for x in numbers[i:i + 500]], pa.string()) for i in range(0, len(numbers), 500)]
     return out.append_column("groups", pa.chunked_array(written, pa.string()))
 
@@ -235,7 +253,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
     numbers = [field(c, T.LongType()) for c in ("n_a", "n_b", "n_groups", "n_links")]
     own = [field("id", docs.schema[id_col].dataType), *numbers]
     schema = T.StructType([
-        field("block", T.LongType()), *own, field("segments", T.BinaryType()), field("groups", T.ArrayType(T.StringType())),
+        field("block", T.LongType()), *own, field("segments", T.BinaryType()),
         field("link_ends", T.BinaryType()), field("links", T.BinaryType()),
         field("pairs", T.ArrayType(T.LongType())), field("times", T.ArrayType(T.LongType()))])
 
@@ -257,12 +275,13 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
 
     blocks = materialize(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(align, schema),
                          new_run_dir(docs.sparkSession, "alignment"))
-    pairs = (blocks.where(F.col("pairs").isNotNull()).select(F.col("block").alias("asked_by"), F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "pair"))
-             .select("asked_by", "place", F.col("pair.pairs").alias("pair"), F.col("pair.times").alias("times")))
-    counts = pairs.groupBy("pair").agg(F.sum("times").alias("n")).withColumn("b", F.shiftright("pair", 32))
+    pairs = blocks.where(F.col("pairs").isNotNull()).select(F.col("block").alias("asked_by"), F.explode(F.arrays_zip("pairs", "times")).alias("pair"))
+    # a pair has one row per block, however often its tokens meet
+    counts = pairs.select("asked_by", F.col("pair.pairs").alias("pair"), F.col("pair.times").alias("times")).select(
+        "asked_by", "pair", F.shiftright("pair", 32).alias("b"), F.sum("times").over(Window.partitionBy("pair")).alias("n"))
+    # one row per id of the second vocabulary
     highest = counts.groupBy("b").agg(F.max("n").alias("most"))
-    counts = counts.join(highest, "b").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
-    found = pairs.join(counts, "pair").select("asked_by", "place", "n", "best")
+    found = counts.join(F.broadcast(highest), "b").select("asked_by", "pair", "n", (F.col("n") == F.col("most")).cast("int").alias("best"))
     result = T.StructType([*own, field("n_best", T.LongType()), field("count_sum", T.LongType()), field("groups", T.StringType())])
     return (blocks.drop("pairs", "times").groupBy("block").cogroup(found.groupBy("asked_by")).applyInArrow(_score, result)
             .withColumnRenamed("id", id_col))
