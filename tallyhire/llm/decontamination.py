@@ -46,12 +46,12 @@ def _padded(words: list[bytes]) -> str:
 
 
 def item_windows(items: list[tuple[str, str | None]], width: int = WINDOW) -> dict[str, list[str]]:
-    """Every window of every item, with the ids of the items that have it."""
+    """Every window of every item, with the ids of the items that have it; an item without an id still has its windows."""
     found: dict[str, set[str]] = {}
     for item, text in items:
         words = [w for w in normal_words(text) if w]
         for k in range(max(1, len(words) - width + 1) if words else 0):
-            found.setdefault(_padded(words[k:k + width]), set()).add(item)
+            found.setdefault(_padded(words[k:k + width]), set()).update([] if item is None else [item])
     return {w: sorted(ids) for w, ids in found.items()}
 
 
@@ -121,7 +121,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str
     out = docs
     for k in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()
-        out = out.withColumn(f"_hits_{k}", scanner(item_windows([(r.item, r.text) for r in own if r.item is not None], width))(F.col(text_col)))
+        out = out.withColumn(f"_hits_{k}", scanner(item_windows([(r.item, r.text) for r in own], width))(F.col(text_col)))
     hits = [F.col(f"_hits_{k}") for k in range(blocks)]
     runs, found = F.concat(*(h["runs"] for h in hits)), F.concat(*(h["items"] for h in hits))
     if blocks > 1:

@@ -51,9 +51,13 @@ CONTAINERS = frozenset("ul ol dl table tbody thead tfoot body html div section a
 
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
 BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side|widget|footer|header|masthead|"
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side|widget|footer|"
     r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|disqus|replies|login|search)(?:$|[\s_-])", re.I)
+#: Names of a page's head; inside an article they name its headline.
+HEAD_NAME = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 MAIN_REGION = frozenset("article main".split())
+#: Elements that hold the article whatever their names say, such as a body of class "right-sidebar".
+NEVER_BOILERPLATE = MAIN_REGION | {"html", "body"}
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})(?=[\s/>]).*?(?:</(?P=unseen)\s*>|\Z)"
@@ -214,7 +218,10 @@ def page_values(page: str | None) -> set[tuple[int, int | None]]:
 
 def _is_boilerplate(label: str, in_main: bool) -> bool:
     tag, _, names = label.partition(" ")
-    return tag in BOILERPLATE_TAGS or tag == "header" and not in_main or bool(names and BOILERPLATE_NAME.search(names))
+    if tag in NEVER_BOILERPLATE:
+        return False
+    head = not in_main and (tag == "header" or HEAD_NAME.search(names))
+    return tag in BOILERPLATE_TAGS or bool(head or BOILERPLATE_NAME.search(names))
 
 
 def induce(template: Slot) -> list:
@@ -224,7 +231,7 @@ def induce(template: Slot) -> list:
         if _is_boilerplate(slot.label, inside):
             return 0
         inside = inside or slot.label.partition(" ")[0] in MAIN_REGION
-        own = slot.chars - slot.links if inside or not main else 0
+        own = slot.chars if inside else 0 if main else slot.chars - slot.links
         return own + sum(mass(c, main, inside) for c in slot.children)
 
     only_main = 2 * mass(template, True, False) >= max(1, mass(template, False, False))
@@ -232,7 +239,8 @@ def induce(template: Slot) -> list:
     def wrap(slot: Slot, inside: bool, out: bool) -> list:
         out = out or _is_boilerplate(slot.label, inside)
         inside = inside or slot.label.partition(" ")[0] in MAIN_REGION
-        keep = not out and (inside or not only_main) and slot.links <= 0.7 * slot.chars
+        # lists of links are menus, but for those in an article
+        keep = not out and (inside or not only_main and slot.links <= 0.7 * slot.chars)
         return [slot.label, int(keep), [wrap(c, inside, out) for c in slot.children]]
 
     return wrap(template, False, False)

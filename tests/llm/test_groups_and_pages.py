@@ -42,6 +42,15 @@ def test_page_text_leaves_template_and_boilerplate_out(spark, tmp_path):
     assert [got[k].text for k in (90, 91, 92)] == ["", "", "plain text"] and got[92].n_chars == 10
 
 
+def test_names_of_the_body_and_headlines_keep_an_article(spark):
+    links = "".join(f"<li><a href='/{k}'>Source {k}</a></li>" for k in range(3))
+    html = ["<body class='single right-sidebar'><article class='post no-sidebar'><div class='entry-header'><h1>Title</h1></div>"
+            f"<p>Text {i}</p><ul>{links}</ul></article><div class='sidebar'>Other</div></body>" for i in range(3)]
+    pages = spark.createDataFrame([(i, f"http://h{i}.example/", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    got = {r.page_id: r.main_text for r in page_text.extract_main_text(pages).collect()}
+    assert got == {i: f"Title\nText {i}\nSource 0\nSource 1\nSource 2" for i in range(3)}
+
+
 def test_copies_of_a_page_count_once_over_all_tasks(spark):
     rows = [(i, f"http://h.example/{i}", f"<article><h1>Title</h1><p>Text {i // 24}</p></article>") for i in range(25)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(12)

@@ -111,3 +111,10 @@ def test_token_files_of_an_empty_table(spark, tmp_path):
     folder = f"file://{tmp_path}/none"
     index = token_files.write_token_files(documents(spark, TEXTS).limit(0), folder, path, end_id=2)
     assert token_files.read_token_checksums(index, folder).count() == 0
+
+
+def test_a_benchmark_item_without_an_id_still_marks_words(spark):
+    passage = prose(5, 12)
+    benchmark = spark.createDataFrame([(None, passage), ("q1", None)], "item_id string, text string")
+    found = decontamination.find_benchmark_passages(documents(spark, [f"before {passage} behind", "clean"]), benchmark)
+    assert {r.doc_id: (len(r.runs), r["items"]) for r in found.collect()} == {0: (1, []), 1: (0, [])}
