@@ -215,3 +215,71 @@ def active_candidate_pool(spark: SparkSession, source_dir: str, first: dt.date =
     """
     stored = materialize(monthly_candidate_sketches(Warehouse.open(spark, source_dir)), new_run_dir(spark, "candidate-sketches"))
     return pool_from_sketches(stored, first, last)
+
+
+# ------------------------------------------------------------------ funnel over time
+
+OPEN_CODES = (400, 500, 600)
+
+
+def open_applications_by_month_end(spark: SparkSession, source_dir: str, first: dt.date = FIRST_MONTH,
+                                   last: dt.date = LAST_MONTH) -> DataFrame:
+    """Open applications per funnel stage at every month end, with the mean days since their last change.
+
+    A status change counts from the end of its month to the month before the next change.  Only
+    the first and the end of that span are summed; running totals over months give the rest, so
+    an application that stays open for years adds two rows, not one a month.
+    """
+    w = Warehouse.open(spark, source_dir)
+    order = Window.partitionBy("candidate_id", "joborder_id").orderBy("event_at", "status_history_id")
+    day = F.to_date("event_at")
+    steps = w.stage_status_history.select(
+        "status_to_code", day.alias("day"), F.lead(day).over(order).alias("next"),
+        F.min(F.col("status_to_code").isin(*OPEN_CODES)).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("open"))
+    # the month ends at which this change is the latest: the next one's month no longer counts unless it ends before that change
+    begins, ends = F.greatest(F.trunc("day", "month"), F.lit(first)), F.trunc("next", "month")
+    spans = steps.where("open").select("status_to_code", "day", begins.alias("begins"), ends.alias("ends")).where(
+        (F.col("ends").isNull() | (F.col("ends") > F.col("begins"))) & (F.col("begins") <= F.lit(last)))
+    change = lambda month, sign: F.struct(F.col(month).alias("month"), F.lit(sign).alias("n"))
+    stages = w.dim_stage.select(F.col("stagekey").alias("_code"), "funnel_stage")
+    days = F.unix_date("day").cast("long")
+    changes = (spans.select("status_to_code", days.alias("days"), F.explode(F.array(change("begins", 1), change("ends", -1))).alias("c"))
+               .where("c.month is not null").groupBy("status_to_code", "c.month").agg(F.sum("c.n").alias("n"), F.sum(F.col("c.n") * F.col("days")).alias("days"))
+               .join(F.broadcast(stages), F.col("status_to_code") == F.col("_code"), "left")
+               .groupBy(F.coalesce("funnel_stage", F.lit("Unknown exit")).alias("funnel_stage"), "month").agg(F.sum("n").alias("n"), F.sum("days").alias("days")))
+    spine = changes.select("funnel_stage").distinct().select(
+        "funnel_stage", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("funnel_stage").orderBy("month")
+    totals = spine.join(changes, ["funnel_stage", "month"], "left").select(
+        F.last_day("month").alias("month_end"), "funnel_stage", F.sum(F.coalesce("n", F.lit(0))).over(so_far).alias("open_applications"),
+        F.sum(F.coalesce("days", F.lit(0))).over(so_far).alias("days"))
+    waiting = F.unix_date("month_end") - F.col("days") / F.col("open_applications")
+    return totals.where("open_applications > 0").select("month_end", "funnel_stage", "open_applications", waiting.alias("avg_days_waiting"))
+
+
+WEEKLY_COUNTS = {"cvs_sent": 400, "interviews": 500, "offers": 600, "placed": 800}
+
+
+def recent_weeks_vs_last_year(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, weeks: int = 13) -> DataFrame:
+    """Status changes per team in the latest complete weeks, beside those of the weeks 364 days earlier."""
+    w = Warehouse.open(spark, source_dir)
+    monday = as_of - dt.timedelta(days=as_of.isoweekday() % 7 + 7 * weeks - 1)
+    sunday, year = monday + dt.timedelta(days=7 * weeks - 1), dt.timedelta(days=364)
+    key = lambda d: int(f"{d:%Y%m%d}")
+    recent = F.col("eventdatekey").between(key(monday), key(sunday))
+    lines = w.fact_application_line.where((recent | F.col("eventdatekey").between(key(monday - year), key(sunday - year)))
+                                          & F.col("statustokey").isin(*WEEKLY_COUNTS.values()))
+    day = date_from_key(F.col("eventdatekey"))
+    counts = [F.count_if((F.col("statustokey") == code) & (F.col("recent") == now)).alias(name + end)
+              for end, now in (("", True), ("_year_ago", False)) for name, code in WEEKLY_COUNTS.items()]
+    by_consultant = lines.select("consultantkey", "statustokey", recent.alias("recent"), F.trunc(F.when(recent, day).otherwise(F.date_add(day, 364)), "week")
+                                 .alias("week_start")).groupBy("consultantkey", "week_start").agg(*counts)
+    names = [n + end for end in ("", "_year_ago") for n in WEEKLY_COUNTS]
+    people = w.dim_consultant.select(F.col("consultantkey").alias("_key"), "team")
+    team = F.when(F.col("consultantkey") == -1, "Unknown").otherwise(F.col("team"))
+    by_team = by_consultant.join(people, by_consultant["consultantkey"] == people["_key"], "left").groupBy(team.alias("team"), "week_start").agg(
+        *[F.sum(n).alias(n) for n in names])
+    calendar = w.dim_date.select(F.col("date").alias("_date"), "fiscal_week_number")
+    return by_team.join(F.broadcast(calendar), by_team["week_start"] == calendar["_date"]).select(
+        "team", "week_start", F.format_string("%d-W%02d", F.extract(F.lit("YEAROFWEEK"), "week_start"), F.weekofyear("week_start")).alias("iso_week"),
+        F.format_string("FW%02d", "fiscal_week_number").alias("fiscal_week"), *names)
