@@ -8,7 +8,6 @@ from collections import Counter
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
-from tokenizers.decoders import ByteLevel
 
 from tallyhire.llm import token_alignment
 from tests.llm.rows import ODD_TEXTS, documents, prose, write_tables
@@ -49,7 +48,7 @@ def plainly(texts):
         hashlib.sha256(";".join("|".join(g) for g in f[1]).encode()).hexdigest()) for f in found]
 
 
-def test_alignment_is_that_of_whole_texts(spark, tmp_path, monkeypatch):
+def test_alignment_is_that_of_whole_texts(spark, tmp_path):
     texts = [t if t is None else t[:600] for t in ODD] + [prose(i, 60) for i in range(30)] + ["x" * 9000 + "\n" + prose(77, 20)]
     folder = write_tables(tmp_path, documents=documents(spark, texts).repartition(3))
     got = {r.doc_id: tuple(r)[1:] for r in token_alignment.align_documents(spark, folder).collect()}
