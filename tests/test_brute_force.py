@@ -1,6 +1,7 @@
 """Queries without reference SQL against brute-force versions over the same sf0.01 tables."""
 
 import datetime as dt
+import math
 
 import pandas as pd
 import pytest
