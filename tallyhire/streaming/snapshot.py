@@ -1,29 +1,24 @@
-"""The application milestone snapshot and daily status counts, maintained incrementally.
+"""The application milestone snapshot and daily status counts, kept up to date as the status log arrives.
 
-Both read the status log as it arrives (a stream of files, or explicit
-batches) and merge each batch into a bucketed table:
+Everything stored can be merged in any order and any number of times: milestones are
+the earliest time of a code, the current status is that of the latest event, and the
+count of a day only grows.  So a batch is stored as the rows it changed, in a Parquet
+folder of its own, and readers take the minimum or maximum per key.  A batch costs as much as it has
+rows, late rows update what they belong to, and one applied again changes nothing.
 
-* the snapshot keeps, per application, the first time each milestone was
-  reached, the first exit and the latest event; every one of these is a min
-  or a max, so late rows update it and repeated rows change nothing;
-* the daily counts keep the distinct status changes per event month and the
-  counts derived from them, so a late row updates the day it belongs to and a
-  repeated row is counted once.
+The streams keep their state and progress in Structured Streaming's checkpoint, from
+which a stopped stream goes on.  On a cluster, choose the RocksDB state store.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhire.operators.events import MILESTONES
 from tallyhire.operators.keys import remap_merged_ids
-from tallyhire.plans.staging import candidate_merges
-from tallyhire.sources.workspace import materialize
-from tallyhire.streaming.buckets import BUCKET, BucketedTable
+from tallyhire.sources.workspace import path_exists
 
 # Declared schema of the raw status log, for reading it as a stream.
 STATUS_LOG_SCHEMA = T.StructType([
@@ -36,160 +31,87 @@ STATUS_LOG_SCHEMA = T.StructType([
     T.StructField("date_modified", T.TimestampNTZType()),
 ])
 
-# Snapshot layout: vacancy-id ranges (new activity mostly concerns recent vacancies, so a
-# batch rewrites few ranges), each split by candidate so one busy vacancy spreads over
-# several buckets.
-VACANCY_RANGE = 1000
-CANDIDATE_SPLIT = 8
+APPLICATION = ["candidate_id", "joborder_id"]
 MILESTONE_COLUMNS = [f"{name}_at" for name in MILESTONES] + ["exit_at"]
-SNAPSHOT_SCHEMA = T.StructType(
-    [T.StructField("candidate_id", T.LongType()), T.StructField("joborder_id", T.LongType())]
-    + [T.StructField(c, T.TimestampNTZType()) for c in MILESTONE_COLUMNS]
-    + [T.StructField("latest", T.StructType([
-        T.StructField("event_at", T.TimestampNTZType()),
-        T.StructField("status_history_id", T.LongType()),
-        T.StructField("status_to_code", T.LongType()),
-    ]))]
-)
-snapshot_columns = ("candidate_id", "joborder_id", *MILESTONE_COLUMNS, "current_status_code")
-
-
-def _events(raw: DataFrame, merges: DataFrame) -> DataFrame:
-    e = raw.select(
-        F.col("candidate_joborder_status_history_id").alias("status_history_id"), "candidate_id", "joborder_id",
-        F.col("date").alias("event_at"), F.col("status_to").alias("status_to_code"))
-    return remap_merged_ids(e, merges)
-
-
-def _snapshot_partials(events: DataFrame) -> DataFrame:
-    code = F.col("status_to_code")
-    aggs = [F.min(F.when(code == c, F.col("event_at"))).alias(f"{n}_at") for n, c in MILESTONES.items()]
-    aggs.append(F.min(F.when(~code.isin(*MILESTONES.values()), F.col("event_at"))).alias("exit_at"))
-    aggs.append(F.max(F.struct("event_at", "status_history_id", "status_to_code")).alias("latest"))
-    return events.groupBy("candidate_id", "joborder_id").agg(*aggs)
-
+SNAPSHOT_SCHEMA = ", ".join(
+    [f"{c} bigint" for c in APPLICATION] + [f"{c} timestamp_ntz" for c in MILESTONE_COLUMNS]
+    + ["latest struct<event_at: timestamp_ntz, status_history_id: bigint, status_to_code: bigint>"])
+COUNTS_SCHEMA = "event_date date, status_to_code bigint, changes bigint"
 
-def _with_app_bucket(df: DataFrame, vacancy_range: int = VACANCY_RANGE,
-                     candidate_split: int = CANDIDATE_SPLIT) -> DataFrame:
-    vacancy_part = F.floor(F.col("joborder_id") / F.lit(vacancy_range))
-    candidate_part = F.pmod(F.xxhash64("candidate_id"), F.lit(candidate_split))
-    return df.withColumn(BUCKET, (vacancy_part * candidate_split + candidate_part).cast("long"))
 
+def _milestones(raw: DataFrame, merges: DataFrame) -> DataFrame:
+    """Milestones, first exit and latest event of every application in `raw`, a batch or a stream of the log."""
+    events = remap_merged_ids(raw.select(
+        F.col("candidate_joborder_status_history_id").alias("status_history_id"), *APPLICATION,
+        F.col("date").alias("event_at"), F.col("status_to").alias("status_to_code")), merges)
+    code = F.col("status_to_code")
 
-def _combine_snapshots(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = current.unionByName(incoming)
-    aggs = [F.min(c).alias(c) for c in MILESTONE_COLUMNS] + [F.max("latest").alias("latest")]
-    return both.groupBy(BUCKET, "candidate_id", "joborder_id").agg(*aggs)
-
+    def first(condition: Column, name: str) -> Column:
+        return F.min(F.when(condition, F.col("event_at"))).alias(name)
 
-def snapshot_table(spark: SparkSession, root: str) -> BucketedTable:
-    return BucketedTable(spark, root, SNAPSHOT_SCHEMA)
+    return events.groupBy(*APPLICATION).agg(
+        *[first(code == c, f"{name}_at") for name, c in MILESTONES.items()],
+        first(~code.isin(*MILESTONES.values()), "exit_at"),
+        F.max(F.struct("event_at", "status_history_id", "status_to_code")).alias("latest"))
 
 
-def stored_merges(candidates: DataFrame, folder: str) -> DataFrame:
-    """The merged-candidate map written once, so every batch reads this small table instead of
-    scanning the whole candidate table again."""
-    return materialize(candidate_merges(candidates), folder)
+def _store(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add a batch's rows to the table in `folder`; those of an earlier try may stay, as repeats change nothing."""
+    rows.write.mode("append").parquet(f"{folder}/batch={batch_id}")
 
 
-def merge_status_batch(table: BucketedTable, batch_id: int, raw_batch: DataFrame, candidates: DataFrame,
-                       merges: DataFrame | None = None) -> bool:
-    """Merge one batch of raw status rows into the stored snapshot (idempotent per batch id).
+def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).drop("batch")
 
-    `merges` (duplicate id -> survivor) may be given precomputed; otherwise it is derived
-    from `candidates`."""
-    m = candidate_merges(candidates) if merges is None else merges
-    partials = _with_app_bucket(_snapshot_partials(_events(raw_batch, m)))
-    return table.merge(batch_id, partials, _combine_snapshots)
 
+def _run(changes: DataFrame, folder: str, checkpoint: str) -> None:
+    """Store the rows that each micro-batch changes, until all available files are read."""
+    def store(rows: DataFrame, batch_id: int) -> None:
+        _store(rows, folder, batch_id)
 
-def read_snapshot(table: BucketedTable) -> DataFrame:
-    return table.read().select("candidate_id", "joborder_id", *MILESTONE_COLUMNS,
-                               F.col("latest.status_to_code").alias("current_status_code"))
+    (changes.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def run_snapshot_stream(spark: SparkSession, landing_path: str, candidates: DataFrame, table_root: str,
-                        checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the status log from a landing folder into the snapshot table until all
-    available files are processed; returns the stored snapshot.
+def _log_stream(spark: SparkSession, landing_path: str, files_per_trigger: int) -> DataFrame:
+    return spark.readStream.schema(STATUS_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_path)
 
-    The stream's checkpoint records which files each micro-batch read, and the
-    table skips batch ids it already committed, so a restart neither loses nor
-    double-counts rows.
-    """
-    table = snapshot_table(spark, table_root)
-    merges = stored_merges(candidates, f"{table_root}/_merges/{uuid.uuid4().hex}")
-    stream = (spark.readStream.schema(STATUS_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(landing_path))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_status_batch(table, batch_id, batch, candidates, merges)
+def merge_status_batch(folder: str, batch_id: int, raw_batch: DataFrame, merges: DataFrame) -> bool:
+    """Merge one batch of raw status rows into the snapshot in `folder`; False if it was merged before.
 
-    query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return read_snapshot(table)
+    `merges` maps merged candidates to their survivors."""
+    if path_exists(raw_batch.sparkSession, f"{folder}/batch={batch_id}/_SUCCESS"):
+        return False
+    _store(_milestones(raw_batch, merges), folder, batch_id)
+    return True
 
 
-# ------------------------------------------------------------------ daily status counts
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per application from everything merged so far."""
+    latest = F.max("latest")["status_to_code"].alias("current_status_code")
+    return _stored(spark, folder, SNAPSHOT_SCHEMA).groupBy(*APPLICATION).agg(*[F.min(c).alias(c) for c in MILESTONE_COLUMNS], latest)
 
-EVENTS_SCHEMA = T.StructType([
-    T.StructField("status_history_id", T.LongType()),
-    T.StructField("event_date", T.DateType()),
-    T.StructField("status_to_code", T.LongType()),
-])
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("event_date", T.DateType()),
-    T.StructField("status_to_code", T.LongType()),
-    T.StructField("changes", T.LongType()),
-])
 
+def run_snapshot_stream(spark: SparkSession, landing_path: str, merges: DataFrame, folder: str,
+                        checkpoint: str, files_per_trigger: int = 100) -> DataFrame:
+    """Stream the status log from a landing folder into the snapshot until all available files are read."""
+    _run(_milestones(_log_stream(spark, landing_path, files_per_trigger), merges), folder, checkpoint)
+    return read_snapshot(spark, folder)
 
-def _month_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn(BUCKET, (F.year("event_date") * 100 + F.month("event_date")).cast("long"))
 
+def read_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes per event day and target status."""
+    return _stored(spark, folder, COUNTS_SCHEMA).groupBy("event_date", "status_to_code").agg(F.max("changes").alias("changes"))
 
-def merge_daily_counts(events_table: BucketedTable, counts_table: BucketedTable, batch_id: int,
-                       raw_batch: DataFrame) -> bool:
-    """Add one batch of raw status rows: distinct changes per event month, then that month's
-    per-day counts are recomputed.  Late rows update their own (earlier) days.
 
-    The counts follow from the stored changes, so a batch whose changes were committed
-    before a stop gets its counts when it is applied again."""
-    incoming = _month_bucket(raw_batch.select(
-        F.col("candidate_joborder_status_history_id").alias("status_history_id"),
-        F.to_date("date").alias("event_date"), F.col("status_to").alias("status_to_code")))
-
-    def combine(current: DataFrame, new: DataFrame) -> DataFrame:
-        return current.unionByName(new).dropDuplicates(["status_history_id"])
-
-    events_table.merge(batch_id, incoming, combine)
-    if batch_id in counts_table.committed_batches():
-        return False
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    month_rows = events_table.read_with_bucket(touched)
-    counts = month_rows.groupBy(BUCKET, "event_date", "status_to_code").agg(
+def run_daily_counts_stream(spark: SparkSession, landing_path: str, folder: str, checkpoint: str,
+                            files_per_trigger: int = 100) -> DataFrame:
+    """Stream the status log into counts per event day and status; a repeated change counts once, however late."""
+    changes = _log_stream(spark, landing_path, files_per_trigger).dropDuplicates(["candidate_joborder_status_history_id"])
+    counts = changes.groupBy(F.to_date("date").alias("event_date"), F.col("status_to").alias("status_to_code")).agg(
         F.count(F.lit(1)).alias("changes"))
-    counts_table.merge(batch_id, counts, lambda current, new: new)
-    return True
-
-
-def run_daily_counts_stream(spark: SparkSession, landing_path: str, table_root: str, checkpoint: str,
-                            files_per_trigger: int = 1) -> DataFrame:
-    """Stream the status log into per-day, per-status change counts; returns the stored counts."""
-    events_table = BucketedTable(spark, f"{table_root}/events", EVENTS_SCHEMA)
-    counts_table = BucketedTable(spark, f"{table_root}/counts", COUNTS_SCHEMA)
-    stream = (spark.readStream.schema(STATUS_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(landing_path))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_daily_counts(events_table, counts_table, batch_id, batch)
-
-    query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return counts_table.read()
+    _run(counts, folder, checkpoint)
+    return read_daily_counts(spark, folder)

@@ -1,94 +1,91 @@
-"""The bucketed snapshot table: idempotent batches, restart after a stop, late and repeated rows."""
+"""The snapshot and daily counts kept from a status log: late and repeated rows, replays, and restarts after a stop."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from tallyhire.streaming import snapshot as S
 
 T = dt.datetime
-LOG = ("candidate_joborder_status_history_id bigint, candidate_id bigint, joborder_id bigint, "
-       "date timestamp_ntz, status_from bigint, status_to bigint, date_modified timestamp_ntz")
-
-
-def _cands(spark):
-    # Made-up candidates: 2 was merged into 1.
-    return spark.createDataFrame([(1, "1", T(2024, 1, 1), T(2024, 1, 1), None, None),
-                                  (2, "0", T(2024, 1, 1), T(2024, 1, 1), 1, T(2024, 2, 1))],
-                                 "candidate_id bigint, can_relocate string, date_created timestamp_ntz, "
-                                 "date_modified timestamp_ntz, merged_into_id bigint, merged_at timestamp_ntz")
-
-
-def test_batches_late_rows_and_replays(spark, tmp_path):
-    first = spark.createDataFrame([
-        (1, 1, 5000, T(2025, 1, 2, 9), 0, 400, T(2025, 1, 2, 9)),
-        (2, 1, 5000, T(2025, 1, 9, 9), 400, 650, T(2025, 1, 9, 9)),
-    ], LOG)
-    late = spark.createDataFrame([
-        (3, 2, 5000, T(2025, 1, 5, 9), 400, 500, T(2025, 3, 1, 9)),   # late, under the merged id
-        (2, 1, 5000, T(2025, 1, 9, 9), 400, 650, T(2025, 1, 9, 9)),   # repeat of an earlier row
-        (4, 7, 1, T(2025, 2, 1, 9), 0, 400, T(2025, 3, 1, 9)),
-    ], LOG)
-    table = S.snapshot_table(spark, str(tmp_path / "snap"))
-    assert S.merge_status_batch(table, 1, first, _cands(spark))
-    assert S.merge_status_batch(table, 2, late, _cands(spark))
-    assert not S.merge_status_batch(table, 2, late, _cands(spark))          # replay is a no-op
-    rows = {(r.candidate_id, r.joborder_id): r for r in S.read_snapshot(table).collect()}
-    a = rows[(1, 5000)]
-    assert a.submitted_at == T(2025, 1, 2, 9) and a.interview_at == T(2025, 1, 5, 9)
-    assert a.exit_at == T(2025, 1, 9, 9) and a.current_status_code == 650
-    assert rows[(7, 1)].current_status_code == 400 and len(rows) == 2
-
-    # A writer that stopped after writing data but before the log commit leaves nothing
-    # visible; a fresh writer re-applies the batch and gets the same table.
-    reopened = S.snapshot_table(spark, str(tmp_path / "snap"))
-    assert reopened.committed_batches() == {1, 2}
-    more = spark.createDataFrame([(5, 1, 5000, T(2025, 1, 20, 9), 650, 800, T(2025, 4, 1, 9))], LOG)
-    partial = S._with_app_bucket(S._snapshot_partials(S._events(more, S.candidate_merges(_cands(spark)))))
-    partial.write.partitionBy(S.BUCKET).parquet(str(tmp_path / "snap" / "data" / "3-interrupted"))
-    assert S.read_snapshot(reopened).filter(F.col("placed_at").isNotNull()).count() == 0
-    assert S.merge_status_batch(reopened, 3, more, _cands(spark))
-    assert S.read_snapshot(reopened).filter(F.col("placed_at").isNotNull()).count() == 1
-
-
-def test_daily_counts_count_repeats_once(spark, tmp_path):
-    events = S.BucketedTable(spark, str(tmp_path / "events"), S.EVENTS_SCHEMA)
-    counts = S.BucketedTable(spark, str(tmp_path / "counts"), S.COUNTS_SCHEMA)
-    b1 = spark.createDataFrame([(1, 1, 1, T(2025, 1, 2, 9), 0, 400, T(2025, 1, 2, 9))], LOG)
-    b2 = spark.createDataFrame([(1, 1, 1, T(2025, 1, 2, 9), 0, 400, T(2025, 1, 2, 9)),
-                                (2, 3, 1, T(2025, 1, 2, 11), 0, 400, T(2025, 2, 20, 9))], LOG)
-    S.merge_daily_counts(events, counts, 1, b1)
-    S.merge_daily_counts(events, counts, 2, b2)
-    got = [(r.event_date, r.status_to_code, r.changes) for r in counts.read().collect()]
-    assert got == [(dt.date(2025, 1, 2), 400, 2)]
-
-
-def _counts_tables(spark, root):
-    return (S.BucketedTable(spark, f"{root}/events", S.EVENTS_SCHEMA), S.BucketedTable(spark, f"{root}/counts", S.COUNTS_SCHEMA))
-
-
-def test_counts_survive_a_stop_between_the_two_commits(spark, tmp_path, monkeypatch):
-    batch = spark.createDataFrame([(1, 1, 1, T(2025, 1, 2, 9), 0, 400, T(2025, 1, 2, 9))], LOG)
-    events, counts = _counts_tables(spark, tmp_path)
-
-    def stop(*args):
-        raise KeyboardInterrupt
-
-    monkeypatch.setattr(counts, "merge", stop)
-    try:
-        S.merge_daily_counts(events, counts, 1, batch)
-    except KeyboardInterrupt:
-        pass
-    events, counts = _counts_tables(spark, tmp_path)
-    assert events.committed_batches() == {1} and counts.committed_batches() == set()
-    assert S.merge_daily_counts(events, counts, 1, batch)
-    assert not S.merge_daily_counts(events, counts, 1, batch)
-    assert [tuple(r) for r in counts.read().collect()] == [(dt.date(2025, 1, 2), 400, 1)]
-
-
-def test_batches_out_of_order_survive_reopening(spark, tmp_path):
-    rows = [spark.createDataFrame([(i, i, 1, T(2025, 1, 2, 9), 0, 400, T(2025, 1, 2, 9))], LOG) for i in (1, 2)]
-    for batch_id, batch in ((7, rows[0]), (3, rows[1])):
-        S.merge_daily_counts(*_counts_tables(spark, tmp_path), batch_id, batch)
-    _, counts = _counts_tables(spark, tmp_path)
-    assert [tuple(r) for r in counts.read().collect()] == [(dt.date(2025, 1, 2), 400, 2)]
+
+# Made-up status changes; candidate 2 was merged into 1.
+FIRST = [(1, 1, 5000, T(2025, 1, 2, 9), 0, 400, T(2025, 1, 2, 9)),
+         (2, 1, 5000, T(2025, 1, 9, 9), 400, 650, T(2025, 1, 9, 9))]
+LATE = [(3, 2, 5000, T(2025, 1, 5, 9), 400, 500, T(2025, 3, 1, 9)),   # late, under the merged id
+        (2, 1, 5000, T(2025, 1, 9, 9), 400, 650, T(2025, 1, 9, 9)),   # an earlier row again
+        (4, 7, 1, T(2025, 1, 2, 11), 0, 400, T(2025, 3, 1, 9))]
+AFTER_FIRST = {(1, 5000, T(2025, 1, 2, 9), None, None, None, T(2025, 1, 9, 9), 650)}
+AFTER_LATE = {(1, 5000, T(2025, 1, 2, 9), T(2025, 1, 5, 9), None, None, T(2025, 1, 9, 9), 650),
+              (7, 1, T(2025, 1, 2, 11), None, None, None, None, 400)}
+
+
+def _log(spark, rows):
+    return spark.createDataFrame(rows, S.STATUS_LOG_SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def merges(spark):
+    from tallyhire.plans.staging import candidate_merges
+
+    return candidate_merges(spark.createDataFrame(
+        [(1, "1", T(2024, 1, 1), T(2024, 1, 1), None, None), (2, "0", T(2024, 1, 1), T(2024, 1, 1), 1, T(2024, 2, 1))],
+        "candidate_id bigint, can_relocate string, date_created timestamp_ntz, date_modified timestamp_ntz, "
+        "merged_into_id bigint, merged_at timestamp_ntz"))
+
+
+def _rows(df):
+    rows = [tuple(r) for r in df.collect()]
+    assert len(rows) == len(set(rows))
+    return set(rows)
+
+
+def test_batches_in_any_order_and_replays(spark, tmp_path, merges):
+    for name, order in (("forth", [(1, FIRST), (2, LATE)]), ("back", [(2, LATE), (1, FIRST)])):
+        folder = str(tmp_path / name)
+        assert _rows(S.read_snapshot(spark, folder)) == set()
+        assert all(S.merge_status_batch(folder, i, _log(spark, rows), merges) for i, rows in order)
+        assert not S.merge_status_batch(folder, 2, _log(spark, LATE), merges)
+        assert _rows(S.read_snapshot(spark, folder)) == AFTER_LATE
+
+
+def test_a_batch_stopped_while_it_was_written_is_applied_again(spark, tmp_path, merges):
+    folder = str(tmp_path / "table")
+    S.merge_status_batch(folder, 1, _log(spark, FIRST), merges)
+    # some files of the second batch are there, but not the mark of a complete write
+    rows = S._milestones(_log(spark, LATE[:1]), merges)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}/batch=2")
+    assert S.merge_status_batch(folder, 2, _log(spark, LATE), merges)
+    assert _rows(S.read_snapshot(spark, folder)) == AFTER_LATE
+
+
+def test_streams_go_on_where_they_stopped(spark, tmp_path, merges):
+    landing, table, counts = (str(tmp_path / x) for x in ("landing", "table", "counts"))
+
+    def run():
+        return (_rows(S.run_snapshot_stream(spark, f"{landing}/*", merges, table, f"{table}-progress", 1)),
+                _rows(S.run_daily_counts_stream(spark, f"{landing}/*", counts, f"{counts}-progress", 1)))
+
+    _log(spark, FIRST).coalesce(1).write.parquet(f"{landing}/a")
+    day = dt.date(2025, 1, 2)
+    assert run() == (AFTER_FIRST, {(day, 400, 1), (dt.date(2025, 1, 9), 650, 1)})
+    _log(spark, LATE).coalesce(1).write.parquet(f"{landing}/b")
+    expected = AFTER_LATE, {(day, 400, 2), (dt.date(2025, 1, 5), 500, 1), (dt.date(2025, 1, 9), 650, 1)}
+    assert run() == expected
+    assert run() == expected  # nothing new
+
+
+def test_a_micro_batch_that_failed_runs_again(spark, tmp_path, monkeypatch):
+    landing, counts = str(tmp_path / "landing"), str(tmp_path / "counts")
+    _log(spark, FIRST).coalesce(1).write.parquet(f"{landing}/a")
+    store = S._store
+
+    def stored_then_stopped(*args):
+        store(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(S, "_store", stored_then_stopped)
+    with pytest.raises(Exception, match="stopped"):
+        S.run_daily_counts_stream(spark, f"{landing}/*", counts, f"{counts}-progress")
+    monkeypatch.setattr(S, "_store", store)
+    assert _rows(S.run_daily_counts_stream(spark, f"{landing}/*", counts, f"{counts}-progress")) == {
+        (dt.date(2025, 1, 2), 400, 1), (dt.date(2025, 1, 9), 650, 1)}
