@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhire.functions import date_from_key, fiscal_year_label, fiscal_year_number, to_money
 from tallyhire.operators.combine import Agg, aggregate_by_labels
 from tallyhire.operators.links import follow_links
+from tallyhire.operators.positions import number_in_order
 from tallyhire.plans.measures import ratio_column
 from tallyhire.plans.warehouse import Warehouse
 from tallyhire.sources.raw import read_source, source_exists
@@ -246,13 +247,12 @@ def attainment_distribution(spark: SparkSession, source_dir: str,
     populations = F.when(F.coalesce(settled, F.lit(False)), F.array(F.lit("all"), F.lit("settled"))).otherwise(
         F.array(F.lit("all")))
     labelled = years.select(F.explode(populations).alias("population"), ratio.alias("ratio"))
-    # Consultant-years are bounded by consultants x years; one sorted partition per population.
-    by_pop = Window.partitionBy("population")
-    ranked = labelled.withColumn("_pos", F.row_number().over(by_pop.orderBy("ratio")) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(by_pop))
+    ranked = number_in_order(labelled, ["population"], [F.asc("ratio")])
+    sizes = ranked.groupBy("population").agg(F.max("position").alias("_n"))
+    ranked = ranked.join(F.broadcast(sizes), "population")
 
     def at(q):
-        return F.max(F.when(F.col("_pos") == F.floor(F.lit(q) * (F.col("_n") - 1)), F.col("ratio")))
+        return F.max(F.when(F.col("position") - 1 == F.floor(F.lit(q) * (F.col("_n") - 1)), F.col("ratio")))
 
     out = ranked.groupBy("population").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), at(0.1).alias("p10"), at(0.5).alias("median"),
