@@ -6,10 +6,14 @@ unlabelled documents it is surest of, and these join the other's training rows.
 end the two views are calibrated and combined on labelled documents that neither was
 trained on, and the combination scores every document.
 
-Models are fitted on bounded samples; every document is scored on its whole text.  Null
-and empty texts have features of zero; languages and sources not seen in training, null
-among them, count as one unknown value.  Without labels of both kinds all documents get
-the score 0.5.  Repeated rows are scored alike.
+All documents take part: both views score every unlabelled one in each round, the bar for
+a pseudo-label is set over all of them, and Spark ML fits the views on every row with a
+label, given or pseudo.  Texts are read once; rounds work on stored features.
+
+Null and empty texts have features of zero.  A language or source counts by the share of
+good documents among its labelled ones; one without labels, null among them, by the share
+overall.  Without labels of both kinds all documents get the score 0.5.  Repeated rows are
+scored alike.  Further columns, whatever their names, are left out.
 """
 
 from __future__ import annotations
@@ -18,21 +22,23 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhire.llm.common import read_table
+from tallyhire.sources.workspace import materialize, new_run_dir
 
-#: Documents that the classifiers are fitted on, at most: labelled and unlabelled ones.
-LABELLED_DOCUMENTS = 8_000
-UNLABELLED_DOCUMENTS = 4_000
 ROUNDS = 5
-#: Share of the unlabelled documents that a view labels in a round, and how sure it must be.
+#: Share of the documents still unlabelled that a view labels in a round, and how sure it must be.
 SHARE_PER_ROUND = 0.1
 CONFIDENCE = 0.9
 KEEP = 0.5
+#: A language or source counts as if it had so many more labelled documents of average quality.
+PRIOR_DOCUMENTS = 10
+TEXT, METADATA = "text_view", "metadata_view"
 
 _LETTERLESS = str.maketrans("", "", "0123456789#*$%&|<>!?.,;:-_=+/\\\"'()[]{}@^~`")
 
@@ -52,115 +58,100 @@ def text_features(text: str | None) -> list[float]:
             float(n < 20), min(1.0, sum(map(text.count, ("http", "@", "="))) / n)]
 
 
-@dataclass
-class LogisticView:
-    """A logistic regression over standardised features."""
-    mean: np.ndarray
-    spread: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray) -> "LogisticView":
-        mean, spread = x.mean(0), x.std(0) + 1e-6
-        z, w = np.c_[np.ones(len(x)), (x - mean) / spread], np.zeros(x.shape[1] + 1)
-        ridge = np.diag([1e-6, *[1.0] * x.shape[1]])
-        for _ in range(40):
-            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-            step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + ridge, z.T @ (y - p) - ridge @ w)
-            w += np.clip(step, -5, 5)
-            if np.abs(step).max() < 1e-6:
-                break
-        return cls(mean, spread, w)
-
-    def logit(self, x: np.ndarray) -> np.ndarray:
-        return np.clip(self.weights[0] + (x - self.mean) / self.spread @ self.weights[1:], -30, 30)
-
-    def share(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.logit(x)))
+def _text_view(text: Column) -> Column:
+    @F.pandas_udf("array<double>")
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([text_features(t) for t in texts], dtype=object)
 
+    return features(text)
 
-@dataclass
-class QualityModel:
-    """Both views, the values of the metadata, and the combination of the views."""
-    names: list[tuple[str, str]]
-    text: LogisticView | None = None
-    metadata: LogisticView | None = None
-    both: LogisticView | None = None
-
-    def metadata_features(self, rows: pd.DataFrame) -> np.ndarray:
-        """Which known language and source a document has, and the logarithm of its length."""
-        known = [(rows[column] == value).to_numpy(float) for column, value in self.names]
-        length = np.log1p(pd.to_numeric(rows["n_chars"]).fillna(0).clip(lower=0).to_numpy(float))
-        return np.column_stack([*known, length, length**2])
-
-    def scores(self, rows: pd.DataFrame) -> np.ndarray:
-        """Probability of good quality for rows with text, lang, source and n_chars."""
-        if self.both is None or not len(rows):
-            return np.full(len(rows), 0.5)
-        views = self.text.logit(np.array([text_features(t) for t in rows["text"]])), self.metadata.logit(self.metadata_features(rows))
-        return self.both.share(np.column_stack(views))
-
-
-def co_train(labelled: pd.DataFrame, unlabelled: pd.DataFrame, rounds: int = ROUNDS) -> QualityModel:
-    """Fit both views; `labelled` also has `quality`.  Every fourth labelled row is kept for the combination."""
-    names = [(c, v) for c in ("lang", "source") for v, _ in Counter(labelled[c].dropna()).most_common(50)]
-    model = QualityModel(names)
-    y = labelled["quality"].to_numpy(float)
-    last = np.arange(len(y)) % 4 == 3
-    if any(len(set(part)) < 2 for part in (y[last], y[~last])):
-        return model
-    features = lambda rows: [np.array([text_features(t) for t in rows["text"]]).reshape(len(rows), -1), model.metadata_features(rows)]
-    known, pool = features(labelled), features(unlabelled)
-    rows = [[x[~last]] for x in known]
-    labels = [[y[~last]], [y[~last]]]
-    free = np.ones(len(unlabelled), bool)
-    for _ in range(rounds):
-        views = [LogisticView.fit(np.vstack(x), np.concatenate(t)) for x, t in zip(rows, labels)]
-        for teacher, pupil in ((0, 1), (1, 0)):
-            share = views[teacher].share(pool[teacher]) if len(free) else np.empty(0)
-            sure = np.maximum(share, 1 - share) * free
-            picked = np.argsort(-sure, kind="stable")[:int(SHARE_PER_ROUND * len(free))]
-            picked = picked[sure[picked] >= CONFIDENCE]
-            rows[pupil].append(pool[pupil][picked])
-            labels[pupil].append((share[picked] > 0.5).astype(float))
-            free[picked] = False
-    model.text, model.metadata = (LogisticView.fit(np.vstack(x), np.concatenate(t)) for x, t in zip(rows, labels))
-    model.both = LogisticView.fit(np.column_stack([model.text.logit(known[0][last]), model.metadata.logit(known[1][last])]), y[last])
-    return model
+
+def _log_odds(share: Column) -> Column:
+    return F.log(share / (1 - share))
 
 
-def _picked(rows: DataFrame, most: int) -> DataFrame:
-    """About `most` of the rows, by a hash of their id."""
-    share = most / max(most, rows.count())
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+def document_views(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`doc_id`, both views' features, `quality` (null without a label) and `held`, labelled rows kept for the combination."""
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
+    rows = docs.select("doc_id", "lang", "source", "n_chars", _text_view(F.col("text")).alias(TEXT)).join(known, "doc_id", "left")
+    held = F.col("quality").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3)
+    rows = materialize(rows.withColumn("held", held), new_run_dir(docs.sparkSession, "quality-features"))
+    taught = rows.where("quality is not null and not held")
+    overall = F.lit(taught.agg(F.coalesce((F.sum("quality") + 1) / (F.count("quality") + 2), F.lit(0.5))).first()[0])
+    for column in ("lang", "source"):
+        share = (F.sum("quality") + PRIOR_DOCUMENTS * overall) / (F.count("quality") + PRIOR_DOCUMENTS)
+        shares = taught.where(F.col(column).isNotNull()).groupBy(column).agg(_log_odds(share).alias(f"{column}_odds"))
+        # stored, so that its size decides how it is joined
+        rows = rows.join(materialize(shares, new_run_dir(docs.sparkSession, "quality-shares")), column, "left")
+    length = F.log1p(F.greatest(F.coalesce(F.col("n_chars").cast("double"), F.lit(0.0)), F.lit(0.0)))
+    odds = [F.coalesce(f"{column}_odds", _log_odds(overall)) for column in ("lang", "source")]
+    return rows.select("doc_id", TEXT, F.array(*odds, length, length * length).alias(METADATA), "quality", "held")
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Co-train on the labelled documents and a sample of the others."""
-    columns = ["doc_id", "text", "lang", "source", "n_chars"]
-    known = labels.where("quality is not null").select("doc_id", "quality")
-    labelled = docs.select(columns).join(_picked(known, LABELLED_DOCUMENTS), "doc_id")
-    others = _picked(docs.select("doc_id").join(known, "doc_id", "left_anti"), UNLABELLED_DOCUMENTS)
-    unlabelled = docs.select(columns).join(others, "doc_id", "left_semi")
-    ordered = lambda rows: rows.toPandas().sort_values(["doc_id", "text"], kind="stable").reset_index(drop=True)
-    return co_train(ordered(labelled), ordered(unlabelled))
+def _fit(rows: DataFrame, features: Column, label: str) -> LogisticRegressionModel:
+    data = rows.where(F.col(label).isNotNull()).select(array_to_vector(features).alias("features"), F.col(label).alias("label"))
+    return LogisticRegression(regParam=1e-3, maxIter=30).fit(data)
 
 
-def quality_score(model: QualityModel, spark: SparkSession) -> Column:
-    """The model's score from the columns text, lang, source and n_chars."""
-    shared = spark.sparkContext.broadcast(model)
+def _logit(model: LogisticRegressionModel, features: Column) -> Column:
+    """The model's log odds, within 30 either way."""
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients])
+    total = F.aggregate(F.zip_with(features, weights, lambda x, w: x * w), F.lit(float(model.intercept)), lambda a, x: a + x)
+    return F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for columns in batches:
-            rows = pd.DataFrame(dict(zip(("text", "lang", "source", "n_chars"), columns)))
-            yield pd.Series(shared.value.scores(rows))
 
-    return score("text", "lang", "source", "n_chars")
+def _share(logit: Column) -> Column:
+    return 1 / (1 + F.exp(-logit))
+
+
+@dataclass
+class QualityModel:
+    """Both views and their combination; without one, nothing could be learnt."""
+    text: LogisticRegressionModel | None = None
+    metadata: LogisticRegressionModel | None = None
+    both: LogisticRegressionModel | None = None
+
+    def views(self) -> Column:
+        return F.array(_logit(self.text, F.col(TEXT)), _logit(self.metadata, F.col(METADATA)))
+
+    def score(self) -> Column:
+        """Probability of good quality, from the columns of `document_views`."""
+        return F.lit(0.5) if self.both is None else _share(_logit(self.both, self.views()))
+
+
+def _teach(rows: DataFrame) -> DataFrame:
+    """One round: each view labels the free rows it is surest of for the other.
+
+    `for_text` and `for_metadata` are the labels that the views learn from; a row is free as long as it has none.
+    """
+    shares = {"for_metadata": _share(_logit(_fit(rows, F.col(TEXT), "for_text"), F.col(TEXT))),
+              "for_text": _share(_logit(_fit(rows, F.col(METADATA), "for_metadata"), F.col(METADATA)))}
+    free = F.col("quality").isNull() & F.col("for_text").isNull() & F.col("for_metadata").isNull()
+    # rounded down, so that the exact quantile keeps a bounded number of values
+    sure = {pupil: F.floor(F.greatest(p, 1 - p) * 10_000) / 10_000 for pupil, p in shares.items()}
+    bars = rows.where(free).agg(*[F.percentile(s, F.lit(1 - SHARE_PER_ROUND)).alias(pupil) for pupil, s in sure.items()]).first()
+    picked = {pupil: free & (s >= max(CONFIDENCE, bars[pupil] or 0)) for pupil, s in sure.items()}
+    label = lambda pupil: F.when(picked[pupil], (shares[pupil] > 0.5).cast("double")).otherwise(F.col(pupil))
+    taught = rows.select("doc_id", TEXT, METADATA, "quality", "held", label("for_text").alias("for_text"), label("for_metadata").alias("for_metadata"))
+    return materialize(taught, new_run_dir(rows.sparkSession, "quality-round"))
+
+
+def co_train(views: DataFrame, rounds: int = ROUNDS) -> QualityModel:
+    """Fit both views on what `document_views` returns, and combine them on the rows held back."""
+    kinds = views.where("quality is not null").groupBy("held").agg(F.count_distinct("quality").alias("n")).where("n > 1").count()
+    if kinds < 2:
+        return QualityModel()
+    own = F.when(~F.col("held"), F.col("quality"))
+    rows = views.withColumns({"for_text": own, "for_metadata": own})
+    for _ in range(rounds):
+        rows = _teach(rows)
+    model = QualityModel(_fit(rows, F.col(TEXT), "for_text"), _fit(rows, F.col(METADATA), "for_metadata"))
+    model.both = _fit(rows.where("held"), model.views(), "quality")
+    return model
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, and whether it is kept."""
-    docs = read_table(spark, folder, "documents")
-    model = train_on_labels(docs, read_table(spark, folder, "labels"))
-    return docs.select("doc_id", quality_score(model, spark).alias("score")).withColumn("kept", F.col("score") >= KEEP)
+    views = document_views(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return views.select("doc_id", co_train(views).score().alias("score")).withColumn("kept", F.col("score") >= KEEP)

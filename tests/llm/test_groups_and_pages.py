@@ -156,13 +156,29 @@ def test_toxicity_is_learnt_from_labels():
     assert ((odd >= 0) & (odd <= 1)).all() and len(toxicity.fit_toxicity([], []).scores(["a", None])) == 2
 
 
-def test_quality_views_teach_each_other():
-    rows = pd.DataFrame({"text": [prose(i, 90) if i % 3 else "bad### text%%% " * 40 for i in range(400)], "lang": "en",
-                         "source": [f"s{i % 3 == 0}" for i in range(400)], "n_chars": 500, "quality": [int(i % 3 > 0) for i in range(400)]})
-    model = quality_model.co_train(rows[:80].reset_index(drop=True), rows[80:300].drop(columns="quality").reset_index(drop=True))
-    assert ((model.scores(rows[300:]) >= 0.5) == (rows["quality"][300:] == 1)).mean() > 0.97
-    odd = pd.DataFrame({"text": ODD_TEXTS, "lang": None, "source": None, "n_chars": None})
-    assert np.isfinite(model.scores(odd)).all() and quality_model.co_train(rows[:0], rows[:0]).scores(odd)[0] == 0.5
+def test_quality_views_teach_each_other(spark, tmp_path):
+    texts = [prose(i, 90) if i % 3 else "bad### text%%% " * 40 for i in range(400)] + ODD_TEXTS
+    docs = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") < 400, F.concat(F.lit("s"), (F.col("doc_id") % 3 == 0).cast("string"))))
+    docs = docs.union(docs.where("doc_id in (1, 3)")).withColumn("quality", F.lit("own"))
+    # documents 5 and 6 have null and double labels
+    labels = spark.createDataFrame([(i, None if i == 5 else int(i % 3 > 0)) for i in [*range(120), 6]], "doc_id long, quality int")
+    scored = quality_model.score_documents(spark, write_tables(tmp_path / "some", documents=docs, labels=labels)).collect()
+    assert len(scored) == len(texts) + 2 and all(0 <= r.score <= 1 for r in scored)
+    unseen = [r for r in scored if 120 <= r.doc_id < 400]
+    assert np.mean([r.kept == (r.doc_id % 3 > 0) for r in unseen]) > 0.97
+
+    views = quality_model.document_views(docs.drop("quality"), labels)
+    own = F.when(~F.col("held"), F.col("quality"))
+    taught = quality_model._teach(views.withColumns({"for_text": own, "for_metadata": own}))
+    new = taught.where("quality is null and (for_text is not null or for_metadata is not null)").collect()
+    assert any(r.for_text is not None for r in new) and any(r.for_metadata is not None for r in new)
+
+
+def test_quality_without_labels_or_documents(spark, tmp_path):
+    docs, labels = documents(spark, ODD_TEXTS), spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    for name, some in (("unlabelled", docs), ("empty", docs.limit(0))):
+        scored = quality_model.score_documents(spark, write_tables(tmp_path / name, documents=some, labels=labels)).collect()
+        assert [r.score for r in scored] == [0.5] * some.count()
 
 
 def test_pipeline_stages_on_odd_rows_and_an_empty_table(spark, tmp_path):
