@@ -62,7 +62,19 @@ NEVER_BOILERPLATE = MAIN_REGION | {"html", "body"}
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})(?=[\s/>]).*?(?:</(?P=unseen)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<own>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|(?P<text>[^<]+|<)", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+
+
+DIGITS = re.compile(r"[0-9]+")
+
+
+def _names(attributes: str) -> str:
+    """The names in an element's attributes that pages of a host have in common.
+
+    Numbers in names may be a page's own, and so may an id, which counts only if it names boilerplate.
+    """
+    found = ((kind.lower(), "".join(values)) for kind, *values in NAMES.findall(attributes))
+    return DIGITS.sub("", " ".join(value for kind, value in found if kind != "id" or BOILERPLATE_NAME.search(value) or HEAD_NAME.search(value)))
 
 
 class Slot:
@@ -136,7 +148,7 @@ def parse(page: str | None) -> tuple[Slot, list[tuple[Slot, str, int]]]:
                 break
         if tag in VOID:
             continue
-        names = " ".join(next(filter(None, x), "") for x in NAMES.findall(m["own"])) if m["own"] else ""
+        names = _names(m["own"]) if m["own"] else ""
         label, above = f"{tag} {names}".strip(), path[-1][1]
         if len(path) > DEEPEST:
             slot = above
@@ -349,8 +361,8 @@ def induce_wrappers(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """`pages` with the column `main_text`."""
-    hosted = pages.withColumn("host", url_host(F.col(url_col)))
-    wrappers = induce_wrappers(hosted, html_col)
+    host = url_host(F.col(url_col))
+    wrappers = induce_wrappers(pages.select(host.alias("host"), F.col(html_col).alias("html"))).toDF("_host", "_wrapper")
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -361,7 +373,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
             yield pd.Series([(known.get(w) or known.setdefault(w, Wrapper(w))).extract(t) for w, t in zip(packed, texts)], dtype=object)
 
     # wrappers are small next to pages; a busy host's partition is split by adaptive execution if the join shuffles
-    return hosted.join(wrappers, "host").withColumn("main_text", extract("wrapper", html_col)).drop("host", "wrapper")
+    return (pages.withColumn("_host", host).join(wrappers, "_host").withColumn("main_text", extract("_wrapper", html_col))
+            .drop("_host", "_wrapper"))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,16 @@ def test_constant_text_is_found_among_many_changing_paragraphs(spark):
     assert got == {i: "\n".join(x) for i, x in enumerate(changing)}
 
 
+def test_pages_align_though_their_elements_have_ids_of_their_own(spark):
+    rows = [(i, f"http://h.example/{i}", f"<article id='post-{i}' class='post post-{i}'><p>Text {i}</p><div id='{'abcdefghij'[i % 10]}{i}'><p>Join us today</p></div>"
+             f"</article><div id='comment-{i}'>Nice {i}</div>", "own", "too") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string, wrapper string")
+    found = page_text.extract_main_text(pages)
+    assert found.columns == [*pages.columns, "main_text"]
+    assert {tuple(r)[3:] for r in found.collect()} == {("own", "too", f"Text {i}") for i in range(40)}
+    assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_tree_matching_pairs_nodes_in_order():
     a, _ = page_text.parse("<div><h1>a</h1><ul><li>b</li></ul><section>c</section></div>")
     b, _ = page_text.parse("<div><ul><li>b</li></ul><h1>a</h1><section>c</section></div>")
