@@ -1,6 +1,6 @@
 """Web archives without repeated payloads: revisit records refer to one response.
 
-Headers (id, URL, payload digest and length) are grouped by payload digest; of equal
+Headers (id, URL, payload digest and length) are shuffled and grouped by payload digest; of equal
 payloads the row with the smallest id is written as a response, the others as revisit
 records that name it and carry no payload.  Short payloads are always written.  Each
 task writes one `.warc.gz` file, a gzip member per record, with fresh WARC headers.
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhire.llm.common import read_table
-from tallyhire.sources.workspace import new_run_dir
+from tallyhire.sources.workspace import materialize, new_run_dir
 
 #: Payloads of fewer bytes are not worth a reference.
 SHORTEST_REVISIT = 100
@@ -45,6 +45,8 @@ def resolve_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     first = (records.where(F.col("size") >= shortest).groupBy(F.col("digest").alias("_digest"))
              .agg(F.min(F.when(F.col("_order").isNotNull(), F.struct("_order", "id", "url"))).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").drop("n"))
+    # stored, so that the join knows its size and moves payloads only if the repeated ones are too many to send around
+    first = materialize(first, new_run_dir(pages.sparkSession, "repeated-payloads"))
     own = F.col("first").isNull() | F.col("_order").eqNullSafe(F.col("first._order"))
     return (records.join(first, (F.col("digest") == F.col("_digest")) & (F.col("size") >= shortest), "left")
             .select("id", "url", F.when(own, F.col("payload")).alias("payload"), "digest", "size",
