@@ -22,3 +22,8 @@ def shuffles(df):
 
 def test_totals_of_applications_shuffle_the_log_once(w):
     assert shuffles(w.fact_application.agg(F.count("*"), F.sum("reachedinterview"))) == 1
+
+
+def test_moves_between_stages_shuffle_the_log_once(w):
+    moves = w.fact_application_line.groupBy("statusfromkey", "statustokey", "daysinpreviousstage").count()
+    assert shuffles(moves) == 2  # the log by application, then the counts
