@@ -27,3 +27,8 @@ def test_totals_of_applications_shuffle_the_log_once(w):
 def test_moves_between_stages_shuffle_the_log_once(w):
     moves = w.fact_application_line.groupBy("statusfromkey", "statustokey", "daysinpreviousstage").count()
     assert shuffles(moves) == 2  # the log by application, then the counts
+
+
+def test_applications_by_day_shuffle_the_log_once(w):
+    by_day = w.fact_application.groupBy("submitteddatekey").agg(F.count("*"), F.sum("reachedinterview"))
+    assert shuffles(by_day) == 2  # the log by application, then the counts
