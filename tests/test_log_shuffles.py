@@ -32,3 +32,8 @@ def test_moves_between_stages_shuffle_the_log_once(w):
 def test_applications_by_day_shuffle_the_log_once(w):
     by_day = w.fact_application.groupBy("submitteddatekey").agg(F.count("*"), F.sum("reachedinterview"))
     assert shuffles(by_day) == 2  # the log by application, then the counts
+
+
+def test_only_the_days_asked_for_are_shuffled(w):
+    recent = w.fact_application_line.where("eventdatekey >= 20250120").select("consultantkey", "statustokey")
+    assert "20250120" in plan(recent, "optimizedPlan").split("RepartitionByExpression")[1]
