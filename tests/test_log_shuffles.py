@@ -37,3 +37,10 @@ def test_applications_by_day_shuffle_the_log_once(w):
 def test_only_the_days_asked_for_are_shuffled(w):
     recent = w.fact_application_line.where("eventdatekey >= 20250120").select("consultantkey", "statustokey")
     assert "20250120" in plan(recent, "optimizedPlan").split("RepartitionByExpression")[1]
+
+
+def test_lines_are_sorted_by_application_once(w):
+    days = {r.applicationlineid: r.daysinpreviousstage for r in w.fact_application_line.where("joborder_id = 100").collect()}
+    assert days == {1: None, 2: 7, 3: 11, 4: 12, 10: None}
+    assert plan(w.fact_application_line).count("Sort [candidate_id") == 1
+    assert "HashAggregate(keys=[candidate_joborder_status_history_id" not in plan(w.fact_application_line)
