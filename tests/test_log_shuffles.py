@@ -44,3 +44,9 @@ def test_lines_are_sorted_by_application_once(w):
     assert days == {1: None, 2: 7, 3: 11, 4: 12, 10: None}
     assert plan(w.fact_application_line).count("Sort [candidate_id") == 1
     assert "HashAggregate(keys=[candidate_joborder_status_history_id" not in plan(w.fact_application_line)
+
+
+def test_applications_with_an_offer_but_no_interview_shuffle_the_log_once(w):
+    offers = w.fact_application.where("reachedoffer = 1 and reachedinterview = 0").select("candidate_id", "joborder_id")
+    assert shuffles(offers) == 1
+    assert [tuple(r) for r in offers.collect()] == [(12, 999)]
