@@ -50,3 +50,8 @@ def test_applications_with_an_offer_but_no_interview_shuffle_the_log_once(w):
     offers = w.fact_application.where("reachedoffer = 1 and reachedinterview = 0").select("candidate_id", "joborder_id")
     assert shuffles(offers) == 1
     assert [tuple(r) for r in offers.collect()] == [(12, 999)]
+
+
+def test_applications_by_vacancy_look_up_vacancies_only(w):
+    by_vacancy = w.fact_application.groupBy("vacancykey").count()
+    assert shuffles(by_vacancy) == 4  # the log, applications and vacancies by vacancy, then the counts
