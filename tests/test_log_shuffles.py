@@ -1,8 +1,12 @@
 """How often reports shuffle the status log, by far the largest table."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhire.operators.checks import count_without_parent
+from tallyhire.plans import quality
 from tallyhire.plans.warehouse import Warehouse
 from tests.tiny import tiny_sources
 
@@ -55,3 +59,15 @@ def test_applications_with_an_offer_but_no_interview_shuffle_the_log_once(w):
 def test_applications_by_vacancy_look_up_vacancies_only(w):
     by_vacancy = w.fact_application.groupBy("vacancykey").count()
     assert shuffles(by_vacancy) == 4  # the log, applications and vacancies by vacancy, then the counts
+
+
+def test_column_tests_read_stored_tables(spark, data_dir):
+    tests = quality.schema_tests(spark, os.path.join(data_dir, "sf0.001"))
+    assert "candidate_joborder_status_history_id" not in plan(tests)  # a column of the raw log only
+
+
+def test_rows_without_parent_are_counted_per_key(spark):
+    child = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "k int")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "id int")
+    assert count_without_parent(child, "k", parent, "id").first().failures == 3
+    assert count_without_parent(child, "k", parent, "id", F.col("k") == 1).first().failures == 0
