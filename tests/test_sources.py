@@ -15,6 +15,19 @@ def test_csv_keeps_text_and_quoted_commas(spark, tmp_path):
     assert rows[1].discipline == 'The "Quant" desk' and rows[1].discipline_id == "2"
 
 
+def test_large_csv_file_is_read_in_splits(spark, tmp_path):
+    path, limit = tmp_path / "log.csv", "spark.sql.files.maxPartitionBytes"
+    path.write_text("id,note\n" + "".join(f'"{i}","a ""made-up"" note, {i}"\n' for i in range(2000)))
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "8k")
+    try:
+        df = read_csv_text(spark, str(path))
+        assert df.rdd.getNumPartitions() > 4
+        assert {(r.id, r.note) for r in df.collect()} == {(str(i), f'a "made-up" note, {i}') for i in range(2000)}
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_whole_json_files_and_quarantine(spark, tmp_path):
     (tmp_path / "fx").mkdir()
     (tmp_path / "fx" / "rates_2025-01.json").write_text('{"rates": {"2025-01-02": {"EUR": 1.2}}}\n')
