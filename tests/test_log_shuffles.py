@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhire.operators import dealing
 from tallyhire.operators.checks import count_without_parent
 from tallyhire.plans import quality
 from tallyhire.plans.warehouse import Warehouse
@@ -16,6 +17,16 @@ def w(spark):
     return Warehouse(spark, tiny_sources(spark))
 
 
+@pytest.fixture
+def long_log(spark, monkeypatch):
+    """A warehouse whose log is too long for the session's own number of tasks, and the number it needs."""
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 2)
+    w = Warehouse(spark, tiny_sources(spark))
+    tasks = -(-w.sources["crm_status_history"].count() // 2)
+    assert tasks > 4
+    return w, tasks
+
+
 def plan(df, part="executedPlan"):
     return getattr(df._jdf.queryExecution(), part)().toString()
 
@@ -71,3 +82,9 @@ def test_rows_without_parent_are_counted_per_key(spark):
     parent = spark.createDataFrame([(1,), (1,), (None,)], "id int")
     assert count_without_parent(child, "k", parent, "id").first().failures == 3
     assert count_without_parent(child, "k", parent, "id", F.col("k") == 1).first().failures == 0
+
+
+def test_moves_between_stages_need_no_larger_tasks_on_a_longer_log(long_log):
+    w, tasks = long_log
+    moves = w.fact_application_line.groupBy("statusfromkey", "statustokey", "daysinpreviousstage").count()
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan(moves)
