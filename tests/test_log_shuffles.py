@@ -88,3 +88,8 @@ def test_moves_between_stages_need_no_larger_tasks_on_a_longer_log(long_log):
     w, tasks = long_log
     moves = w.fact_application_line.groupBy("statusfromkey", "statustokey", "daysinpreviousstage").count()
     assert f", {tasks}), REPARTITION_BY_NUM" in plan(moves)
+
+
+def test_applications_by_day_need_no_larger_tasks_on_a_longer_log(long_log):
+    w, tasks = long_log
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan(w.fact_application.groupBy("submitteddatekey").count())
