@@ -1,6 +1,7 @@
 """How often reports shuffle the status log, by far the largest table."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +94,13 @@ def test_moves_between_stages_need_no_larger_tasks_on_a_longer_log(long_log):
 def test_applications_by_day_need_no_larger_tasks_on_a_longer_log(long_log):
     w, tasks = long_log
     assert f", {tasks}), REPARTITION_BY_NUM" in plan(w.fact_application.groupBy("submitteddatekey").count())
+
+
+def test_lines_look_up_vacancies_in_as_many_tasks_as_a_longer_log_needs(spark, long_log):
+    w, tasks = long_log
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        recent = plan(w.fact_application_line.where("eventdatekey >= 20250120").select("consultantkey", "statustokey"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(rf"hashpartitioning\(joborder_id#\d+L, {tasks}\)", recent)
