@@ -104,3 +104,10 @@ def test_lines_look_up_vacancies_in_as_many_tasks_as_a_longer_log_needs(spark, l
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert re.search(rf"hashpartitioning\(joborder_id#\d+L, {tasks}\)", recent)
+
+
+def test_lines_keep_their_rows_when_dealt_to_more_tasks(w, long_log):
+    many, tasks = long_log
+    assert many.fact_application_line.exceptAll(w.fact_application_line).isEmpty()
+    assert many.fact_application_line.count() == w.fact_application_line.count()
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan(many.fact_application_line)
