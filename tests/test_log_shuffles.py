@@ -111,3 +111,10 @@ def test_lines_keep_their_rows_when_dealt_to_more_tasks(w, long_log):
     assert many.fact_application_line.exceptAll(w.fact_application_line).isEmpty()
     assert many.fact_application_line.count() == w.fact_application_line.count()
     assert f", {tasks}), REPARTITION_BY_NUM" in plan(many.fact_application_line)
+
+
+def test_offers_without_interview_need_no_larger_tasks_on_a_longer_log(long_log):
+    w, tasks = long_log
+    offers = quality.offer_has_interview_failures(w)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan(offers)
+    assert [tuple(r) for r in offers.collect()] == [(12, 999)]
