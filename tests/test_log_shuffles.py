@@ -118,3 +118,13 @@ def test_offers_without_interview_need_no_larger_tasks_on_a_longer_log(long_log)
     offers = quality.offer_has_interview_failures(w)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan(offers)
     assert [tuple(r) for r in offers.collect()] == [(12, 999)]
+
+
+def test_applications_look_up_vacancies_in_as_many_tasks_as_a_longer_log_needs(spark, long_log):
+    w, tasks = long_log
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_vacancy = plan(w.fact_application.groupBy("vacancykey").count())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(rf"hashpartitioning\(joborder_id#\d+L, {tasks}\)", by_vacancy)
