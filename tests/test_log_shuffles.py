@@ -128,3 +128,10 @@ def test_applications_look_up_vacancies_in_as_many_tasks_as_a_longer_log_needs(s
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert re.search(rf"hashpartitioning\(joborder_id#\d+L, {tasks}\)", by_vacancy)
+
+
+def test_the_gate_of_a_build_stores_no_copy_of_the_log(spark, tmp_path):
+    w = Warehouse(spark, tiny_sources(spark), str(tmp_path)).warm()
+    failures = {r.check_name: r.failures for r in quality.gate(w).collect()}
+    assert failures["reconcile_applications"] == failures["reconcile_application_lines"] == 0
+    assert not (tmp_path / "stage_status_history").exists()
