@@ -28,6 +28,29 @@ def long_log(spark, monkeypatch):
     return w, tasks
 
 
+@pytest.fixture
+def busy_vacancy(spark, monkeypatch):
+    """A warehouse in whose log, made up for the test, vacancy 100 has 400 of 500 rows, and a task should get 50."""
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(dealing, "BUSY_ROWS", 50)
+    log = spark.range(500).select(
+        F.col("id").alias("candidate_joborder_status_history_id"), (F.col("id") + 1000).alias("candidate_id"),
+        F.when(F.col("id") < 400, 100).when(F.col("id") < 420, 101).otherwise(F.col("id")).cast("long").alias("joborder_id"),
+        F.lit("2025-01-02 09:00:00").cast("timestamp_ntz").alias("date"), F.lit(0).cast("long").alias("status_from"),
+        F.lit(400).cast("long").alias("status_to"), F.lit("2025-01-02 09:00:00").cast("timestamp_ntz").alias("date_modified"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield Warehouse(spark, tiny_sources(spark).replace(crm_status_history=log))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def most_rows_of_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def clients(df):
+    return {r.clientkey: r["count"] for r in df.groupBy("clientkey").count().collect()}
+
+
 def plan(df, part="executedPlan"):
     return getattr(df._jdf.queryExecution(), part)().toString()
 
@@ -135,3 +158,9 @@ def test_the_gate_of_a_build_stores_no_copy_of_the_log(spark, tmp_path):
     failures = {r.check_name: r.failures for r in quality.gate(w).collect()}
     assert failures["reconcile_applications"] == failures["reconcile_application_lines"] == 0
     assert not (tmp_path / "stage_status_history").exists()
+
+
+def test_lines_of_a_busy_vacancy_are_shared_by_tasks(busy_vacancy):
+    lines = busy_vacancy.fact_application_line
+    assert clients(lines) == {1000: 400, 1001: 20, -1: 80}
+    assert most_rows_of_a_task(lines) < 150
