@@ -164,3 +164,9 @@ def test_lines_of_a_busy_vacancy_are_shared_by_tasks(busy_vacancy):
     lines = busy_vacancy.fact_application_line
     assert clients(lines) == {1000: 400, 1001: 20, -1: 80}
     assert most_rows_of_a_task(lines) < 150
+
+
+def test_applications_of_a_busy_vacancy_are_shared_by_tasks(busy_vacancy):
+    applications = busy_vacancy.fact_application
+    assert clients(applications) == {1000: 400, 1001: 20, -1: 80}
+    assert most_rows_of_a_task(applications.select("candidate_id", "clientkey")) < 150
