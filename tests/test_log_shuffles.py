@@ -170,3 +170,10 @@ def test_applications_of_a_busy_vacancy_are_shared_by_tasks(busy_vacancy):
     applications = busy_vacancy.fact_application
     assert clients(applications) == {1000: 400, 1001: 20, -1: 80}
     assert most_rows_of_a_task(applications.select("candidate_id", "clientkey")) < 150
+
+
+def test_offers_without_interview_are_read_from_applications_that_many_tasks_stored(spark, busy_vacancy, tmp_path):
+    offers = busy_vacancy.sources["crm_status_history"].withColumn("status_to", F.lit(600).cast("long"))
+    w = Warehouse(spark, busy_vacancy.sources.replace(crm_status_history=offers), str(tmp_path))
+    assert quality.offer_has_interview_failures(w).count() == 500
+    assert w.fact_application.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 150
