@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhire.operators import dealing
 from tallyhire.operators.checks import count_without_parent
 from tallyhire.plans import quality
-from tallyhire.plans.warehouse import Warehouse
+from tallyhire.plans.warehouse import PublishedWarehouse, Warehouse
 from tests.tiny import tiny_sources
 
 
@@ -177,3 +178,31 @@ def test_offers_without_interview_are_read_from_applications_that_many_tasks_sto
     w = Warehouse(spark, busy_vacancy.sources.replace(crm_status_history=offers), str(tmp_path))
     assert quality.offer_has_interview_failures(w).count() == 500
     assert w.fact_application.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 150
+
+
+def same_rows(one, other):
+    return one.columns == other.columns and Counter(one.collect()) == Counter(other.collect())
+
+
+def test_a_published_warehouse_has_the_same_application_facts(spark, w, tmp_path):
+    published = PublishedWarehouse(spark, w.sources, str(tmp_path)).warm()
+    for name in ("fact_application", "fact_application_line"):
+        assert same_rows(published.table(name), w.table(name))
+    assert published.staged_count.first().staged == 10  # a repeated row counts once
+    assert same_rows(quality.gate(published), quality.gate(w))
+
+
+def test_a_published_warehouse_has_the_same_facts_of_a_busy_vacancy(spark, busy_vacancy, tmp_path):
+    published = PublishedWarehouse(spark, busy_vacancy.sources, str(tmp_path)).warm()
+    for name in ("fact_application", "fact_application_line"):
+        assert same_rows(published.table(name), busy_vacancy.table(name))
+    by_file = published.application_history.groupBy(F.input_file_name()).count()
+    assert by_file.agg(F.max("count")).first()[0] < 150
+
+
+def test_a_published_warehouse_shuffles_and_stores_the_log_once_for_both_facts(spark, busy_vacancy, tmp_path):
+    lazy = PublishedWarehouse(spark, busy_vacancy.sources)
+    assert len(re.findall(r"hashpartitioning\(_shared_by", plan(lazy.application_history))) == 1
+    assert "hashpartitioning(candidate_id" not in plan(lazy.application_history)
+    PublishedWarehouse(spark, busy_vacancy.sources, str(tmp_path)).warm()
+    assert not [n for n in ("fact_application", "fact_application_line", "stage_status_history") if (tmp_path / n).exists()]
